@@ -14,6 +14,7 @@ from skyfare.operators.enrich import (
 )
 from skyfare.operators.quality import judge
 from skyfare.plans.defaults import DEFAULT_RUN_TS
+from skyfare.plans.reference_sql import NEW_FACTS_CTE, with_verdict
 from skyfare.plans.facts import FACT_PARTITIONS, FACT_SORT, load_facts
 from skyfare.plans.store import FareStore
 from skyfare.schemas import FACT_SCHEMA
@@ -118,3 +119,34 @@ def clustered_write(
         (F.col("departure_year") == year)
         & (F.col("source_iata") == source) & (F.col("destination_iata") == destination)
     ).select(*FACT_SCHEMA.fieldNames())
+
+
+# Reference SQL of the reports above (DuckDB dialect, tables as views).
+TRANSFORM_FIELDS_SQL = with_verdict("""
+SELECT id AS flight_price_id, airline, source AS source_iata, destination AS destination_iata,
+  departure_date_time, class, seasonality, days_before_departure, base_fare_bdt,
+  tax_surcharge_bdt, total_fare_bdt
+FROM verdict WHERE is_valid""")
+RECOMPUTED_TOTAL_SQL = with_verdict("""
+SELECT id AS flight_price_id, total_fare_bdt AS stated_total,
+  CAST(base_fare_bdt + tax_surcharge_bdt AS DECIMAL(12,2)) AS total_fare_bdt,
+  total_fare_bdt <> CAST(base_fare_bdt + tax_surcharge_bdt AS DECIMAL(12,2)) AS changed
+FROM verdict WHERE is_valid""")
+DATE_PARTS_SQL = """
+SELECT id, CAST(departure_date_time AS DATE) AS departure_date,
+  CAST(month(departure_date_time) AS INTEGER) AS departure_month,
+  CAST(year(departure_date_time) AS INTEGER) AS departure_year
+FROM fare_staging"""
+PEAK_FLAG_SQL = """
+SELECT id, seasonality, COALESCE(seasonality IN ('Winter Holidays', 'Eid'), FALSE) AS is_peak_season
+FROM fare_staging"""
+BATCH_STAMP_SQL = with_verdict(
+    "SELECT flight_price_id, batch_id, ingestion_timestamp FROM new_facts", NEW_FACTS_CTE
+)
+NEW_FACTS_SQL = with_verdict("SELECT * FROM new_facts", NEW_FACTS_CTE)
+FACTS_AFTER_APPEND_SQL = with_verdict(
+    "SELECT * FROM fact_fares UNION ALL SELECT * FROM new_facts", NEW_FACTS_CTE
+)
+ROUTE_LOOKUP_SQL = """
+SELECT * FROM fact_fares
+WHERE departure_year = 2024 AND source_iata = 'QDH' AND destination_iata = 'QCX'"""

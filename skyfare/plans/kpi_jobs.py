@@ -13,6 +13,9 @@ from skyfare.operators.replay import replay_top_route_upserts
 from skyfare.operators.upsert import keyed_upsert as upsert
 from skyfare.operators.enrich import to_facts
 from skyfare.plans.defaults import DEFAULT_RUN_TS
+from skyfare.plans.reference_sql import (
+    CENTS_MEAN, CENTS_MEAN_OF_SUMS, NEW_FACTS_CTE, RUN_TS, with_verdict,
+)
 from skyfare.plans.fact_jobs import valid_staged
 from skyfare.plans.kpi_refresh import KPI_TABLES, kpi_long_form, refresh_kpis
 from skyfare.plans.store import FareStore
@@ -159,3 +162,135 @@ def batch_referential_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         named_table(spark, tables_dir, "fare_staging"),
         _facts(spark, tables_dir),
     )
+
+
+# Reference SQL of the reports above (DuckDB dialect, tables as views).
+AVG_FARE_BY_AIRLINE_SQL = f"""
+SELECT airline, {CENTS_MEAN} AS avg_total_fare_bdt, COUNT(*) AS record_count
+FROM (SELECT airline, total_fare_bdt AS t FROM fact_fares) GROUP BY airline"""
+SEASONAL_VARIATION_SQL = f"""
+SELECT seasonality, is_peak_season, {CENTS_MEAN} AS avg_total_fare_bdt, COUNT(*) AS record_count
+FROM (SELECT seasonality, is_peak_season, total_fare_bdt AS t FROM fact_fares) GROUP BY 1, 2"""
+BOOKINGS_BY_AIRLINE_SQL = "SELECT airline, COUNT(*) AS booking_count FROM fact_fares GROUP BY airline"
+ROUTE_STATS_SQL = f"""
+SELECT source_iata, destination_iata, source_iata || ' to ' || destination_iata AS route_name,
+  COUNT(*) AS booking_count, {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT source_iata, destination_iata, total_fare_bdt AS t FROM fact_fares) GROUP BY 1, 2"""
+TOP_ROUTES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY booking_count DESC, source_iata, destination_iata) AS INTEGER)
+  AS rank, * FROM ({ROUTE_STATS_SQL})
+ORDER BY booking_count DESC, source_iata, destination_iata LIMIT 20"""
+MONTHLY_AIRLINE_FARES_SQL = f"""
+SELECT airline, departure_year, departure_month, COUNT(*) AS record_count,
+  {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT airline, departure_year, departure_month, total_fare_bdt AS t FROM fact_fares)
+GROUP BY 1, 2, 3"""
+CLASS_FARES_SQL = f"""
+SELECT class, COUNT(*) AS record_count, min(t) AS min_total_fare_bdt, max(t) AS max_total_fare_bdt,
+  {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT class, total_fare_bdt AS t FROM fact_fares) GROUP BY class"""
+ROUTE_SEASON_FARES_SQL = f"""
+SELECT source_iata, destination_iata, seasonality, is_peak_season, COUNT(*) AS record_count,
+  {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT source_iata, destination_iata, seasonality, is_peak_season, total_fare_bdt AS t
+      FROM fact_fares) GROUP BY 1, 2, 3, 4"""
+AIRLINE_UPSERT_SQL = f"""
+WITH new AS ({AVG_FARE_BY_AIRLINE_SQL})
+SELECT airline, avg_total_fare_bdt, record_count, {RUN_TS} AS last_updated FROM new
+UNION ALL
+SELECT * FROM kpi_airline_state WHERE airline NOT IN (SELECT airline FROM new)"""
+KPI_CONSISTENCY_SQL = f"""
+WITH f AS ({AVG_FARE_BY_AIRLINE_SQL})
+SELECT COALESCE(s.airline, f.airline) AS airline, s.record_count AS stored_count,
+  s.avg_total_fare_bdt AS stored_avg, COALESCE(f.record_count, 0) AS fact_count,
+  f.avg_total_fare_bdt AS fact_avg,
+  COALESCE(s.airline IS NOT NULL AND f.airline IS NOT NULL AND s.record_count = f.record_count
+           AND s.avg_total_fare_bdt = f.avg_total_fare_bdt, FALSE) AS agrees
+FROM kpi_airline_state s FULL OUTER JOIN f ON s.airline = f.airline"""
+REFERENTIAL_SQL = """
+WITH loaded AS (
+  SELECT batch_id, COUNT(*) AS rows FROM (
+    SELECT batch_id FROM fare_staging UNION ALL SELECT batch_id FROM fact_fares)
+  WHERE batch_id IS NOT NULL GROUP BY batch_id),
+fc AS (SELECT batch_id, COUNT(*) AS n FROM fact_fares WHERE batch_id IS NOT NULL GROUP BY batch_id)
+SELECT batch_id, 'missing_run' AS issue, rows FROM loaded
+WHERE batch_id NOT IN (SELECT batch_id FROM load_runs WHERE batch_id IS NOT NULL)
+UNION ALL
+SELECT r.batch_id, 'success_without_facts', 0 FROM load_runs r LEFT JOIN fc USING (batch_id)
+WHERE r.state = 'success' AND fc.n IS NULL
+UNION ALL
+SELECT r.batch_id, 'unfinished_with_facts', fc.n FROM load_runs r JOIN fc USING (batch_id)
+WHERE r.state <> 'success'"""
+NAME_VARIANTS_SQL = """
+WITH raw AS (
+  SELECT airline AS raw FROM fare_staging WHERE airline IS NOT NULL
+  UNION ALL SELECT airline FROM fact_fares WHERE airline IS NOT NULL),
+per AS (SELECT raw, COUNT(*) AS n FROM raw GROUP BY raw)
+SELECT lower(regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+  AS normalized, COUNT(*) AS variants, SUM(n) AS rows
+FROM per GROUP BY 1 HAVING COUNT(*) >= 2"""
+LINEAGE_SQL = with_verdict("""
+SELECT airline, COUNT(DISTINCT file_name) AS source_files, COUNT(DISTINCT batch_id) AS batches,
+  COUNT(*) AS fact_rows
+FROM verdict WHERE is_valid GROUP BY airline""")
+INCREMENTAL_STATE_SQL = with_verdict(f"""
+SELECT airline, CAST(SUM(t) AS DECIMAL(22,2)) AS fare_sum, COUNT(*) AS record_count,
+  {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT airline, total_fare_bdt AS t FROM fact_fares
+      UNION ALL SELECT airline, total_fare_bdt FROM new_facts)
+GROUP BY airline""", NEW_FACTS_CTE)
+KPI_REFRESH_SQL = with_verdict(f"""
+SELECT 'avg_fare_by_airline' AS kpi, airline AS key_1, CAST(NULL AS VARCHAR) AS key_2,
+  COUNT(*) AS record_count, {CENTS_MEAN} AS avg_total_fare_bdt
+FROM all_facts GROUP BY airline
+UNION ALL
+SELECT 'seasonal_variation', seasonality, CASE WHEN is_peak_season THEN 'true' ELSE 'false' END,
+  COUNT(*), {CENTS_MEAN} FROM all_facts GROUP BY seasonality, is_peak_season
+UNION ALL
+SELECT 'booking_count_by_airline', airline, NULL, COUNT(*), NULL FROM all_facts GROUP BY airline
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_routes', source_iata, destination_iata, COUNT(*) AS n, {CENTS_MEAN}
+  FROM all_facts GROUP BY source_iata, destination_iata
+  ORDER BY n DESC, source_iata, destination_iata LIMIT 20)""",
+    NEW_FACTS_CTE,
+    """all_facts AS (
+  SELECT airline, seasonality, is_peak_season, source_iata, destination_iata, total_fare_bdt AS t
+  FROM fact_fares
+  UNION ALL SELECT airline, seasonality, is_peak_season, source_iata, destination_iata,
+    total_fare_bdt FROM new_facts)""")
+TOP_ROUTES_REPLAY_SQL = f"""
+WITH steps AS (
+  SELECT batch_id, ROW_NUMBER() OVER (ORDER BY min(ingestion_timestamp) ASC NULLS FIRST,
+                                               batch_id ASC NULLS FIRST) AS step
+  FROM fact_fares GROUP BY batch_id),
+per AS (
+  SELECT s.step, f.source_iata, f.destination_iata, COUNT(*) AS n,
+    SUM(CAST(f.total_fare_bdt * 100 AS BIGINT)) AS sc
+  FROM fact_fares f JOIN steps s ON f.batch_id IS NOT DISTINCT FROM s.batch_id GROUP BY 1, 2, 3),
+firsts AS (SELECT source_iata, destination_iata, min(step) AS first_step FROM per GROUP BY 1, 2),
+grid AS (
+  SELECT r.source_iata, r.destination_iata, g.step
+  FROM firsts r JOIN steps g ON g.step >= r.first_step),
+cum AS (
+  SELECT g.source_iata, g.destination_iata, g.step,
+    SUM(COALESCE(p.n, 0)) OVER w AS n, SUM(COALESCE(p.sc, 0)) OVER w AS sc
+  FROM grid g LEFT JOIN per p
+    ON p.source_iata = g.source_iata AND p.destination_iata = g.destination_iata AND p.step = g.step
+  WINDOW w AS (PARTITION BY g.source_iata, g.destination_iata ORDER BY g.step
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+top AS (
+  SELECT * FROM cum
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY step ORDER BY n DESC, source_iata, destination_iata) <= 20),
+written AS (
+  SELECT source_iata, destination_iata, source_iata || ' to ' || destination_iata AS route_name,
+    CAST(n AS BIGINT) AS booking_count, {CENTS_MEAN_OF_SUMS} AS avg_total_fare_bdt,
+    CAST(step AS INTEGER) AS written_step
+  FROM top QUALIFY ROW_NUMBER() OVER (PARTITION BY source_iata, destination_iata ORDER BY step DESC) = 1)
+SELECT * FROM written
+UNION ALL
+SELECT DISTINCT source_iata, destination_iata, route_name, booking_count, avg_total_fare_bdt,
+  0 AS written_step
+FROM kpi_route_state k
+WHERE NOT EXISTS (SELECT 1 FROM written w
+                  WHERE w.source_iata = k.source_iata AND w.destination_iata = k.destination_iata)"""

@@ -14,6 +14,7 @@ from skyfare.operators.quality import (
     rule_hits,
 )
 from skyfare.plans.defaults import DEFAULT_RUN_TS
+from skyfare.plans.reference_sql import RUN_TS, with_verdict
 from skyfare.plans.store import FareStore
 from skyfare.plans.validate import annotate_quarantine, quarantine_rows, validate_batches
 from skyfare.schemas import FARE_COLUMNS, STAGING_SCHEMA, VALIDATED_SCHEMA
@@ -202,3 +203,89 @@ def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.repeated_keys(
         _staging(spark, tables_dir), named_table(spark, tables_dir, "fact_fares")
     )
+
+
+# Reference SQL of the reports above (DuckDB dialect, tables as views).
+_FARE_COLS = ", ".join(FARE_COLUMNS)
+
+STAGING_ROWS_SQL = "SELECT * FROM fare_staging"
+
+RULE_REQUIRED_SQL = """SELECT id, 'Missing required column values' AS message FROM fare_staging
+WHERE COALESCE(airline IS NULL OR source IS NULL OR destination IS NULL OR base_fare_bdt IS NULL
+   OR tax_surcharge_bdt IS NULL OR total_fare_bdt IS NULL, FALSE)"""
+RULE_FARES_SQL = """SELECT id, 'Negative or zero fare' AS message FROM fare_staging
+WHERE COALESCE(base_fare_bdt <= 0 OR tax_surcharge_bdt < 0 OR total_fare_bdt <= 0, FALSE)"""
+RULE_DURATION_SQL = """SELECT id, 'Invalid duration' AS message FROM fare_staging
+WHERE COALESCE(duration_hrs <= 0 OR duration_hrs > 40, FALSE)"""
+RULE_BOOKING_WINDOW_SQL = """SELECT id, 'Days before departure out of range' AS message FROM fare_staging
+WHERE COALESCE(days_before_departure < 0 OR days_before_departure > 365, FALSE)"""
+RULE_TIME_ORDER_SQL = """SELECT id, 'Departure after arrival' AS message FROM fare_staging
+WHERE COALESCE(departure_date_time >= arrival_date_time, FALSE)"""
+
+RULE_VERDICT_SQL = with_verdict(
+    "SELECT id, rule_message IS NULL AS is_valid, rule_message AS validation_message FROM judged"
+)
+CONSTRAINT_FINDINGS_SQL = with_verdict(
+    "SELECT id, constraint_message FROM judged WHERE constraint_message IS NOT NULL"
+)
+INVALID_ROWS_SQL = with_verdict(
+    "SELECT id, batch_id, validation_message FROM verdict WHERE NOT is_valid"
+)
+VALID_ROWS_SQL = with_verdict(f"SELECT id, {_FARE_COLS}, batch_id FROM verdict WHERE is_valid")
+QUARANTINE_AUDIT_SQL = with_verdict(f"""
+SELECT id, batch_id, {RUN_TS} AS quarantine_timestamp,
+  left(validation_message, 500) AS quarantine_reason_summary,
+  CAST(NULL AS VARCHAR) AS quarantine_notes, FALSE AS is_valid
+FROM verdict WHERE NOT is_valid""")
+QUARANTINE_REASON_COUNTS_SQL = with_verdict("""
+SELECT batch_id, left(validation_message, 500) AS quarantine_reason_summary, COUNT(*) AS rows
+FROM verdict WHERE NOT is_valid GROUP BY 1, 2""")
+QUARANTINED_ROWS_SQL = with_verdict(f"""
+SELECT id, {_FARE_COLS}, batch_id, FALSE AS is_valid, validation_message
+FROM verdict WHERE NOT is_valid""")
+QUARANTINE_WRITE_SQL = with_verdict(f"""
+SELECT id, batch_id, validation_message,
+  left(validation_message, 500) AS quarantine_reason_summary,
+  {RUN_TS} AS quarantine_timestamp, CAST(NULL AS VARCHAR) AS quarantine_notes
+FROM verdict WHERE NOT is_valid""")
+PURGE_COUNTS_SQL = with_verdict(
+    "SELECT batch_id, total_rows AS rows_before, valid_rows AS rows_kept FROM summary"
+)
+ROWS_PER_BATCH_SQL = "SELECT batch_id, COUNT(*) AS total_rows FROM fare_staging GROUP BY batch_id"
+INVALID_PER_BATCH_SQL = with_verdict("SELECT batch_id, invalid_count FROM summary")
+VALIDATION_SUMMARY_SQL = with_verdict("""
+SELECT batch_id, total_rows, valid_rows, invalid_count, invalid_pct,
+  invalid_count > 0 AS quarantined FROM gated""")
+GATE_SQL = with_verdict("SELECT batch_id, invalid_pct, invalid_pct <= 90 AS gate_passed FROM gated")
+LOADS_FACTS_SQL = with_verdict("""
+SELECT batch_id, valid_rows, invalid_pct <= 90 AND valid_rows > 0 AS loads_facts FROM gated""")
+RECONCILIATION_SQL = with_verdict("""
+SELECT batch_id, total_rows AS staged_rows, valid_rows, invalid_count AS quarantined_rows,
+  CASE WHEN invalid_pct <= 90 THEN valid_rows ELSE 0 END AS fact_rows,
+  valid_rows + invalid_count = total_rows AS balanced
+FROM gated""")
+RULE_HITS_SQL = with_verdict("""
+SELECT batch_id, rule, hits FROM flags UNPIVOT (hits FOR rule IN
+  (rule_required, rule_fares, rule_duration, rule_booking_window, rule_time_order, check_constraints))""",
+    """flags AS (
+  SELECT batch_id,
+    COUNT(*) FILTER (WHERE rule_message LIKE '%; Missing required column values%') AS rule_required,
+    COUNT(*) FILTER (WHERE rule_message LIKE '%; Negative or zero fare%') AS rule_fares,
+    COUNT(*) FILTER (WHERE rule_message LIKE '%; Invalid duration%') AS rule_duration,
+    COUNT(*) FILTER (WHERE rule_message LIKE '%; Days before departure out of range%')
+      AS rule_booking_window,
+    COUNT(*) FILTER (WHERE rule_message LIKE '%; Departure after arrival%') AS rule_time_order,
+    COUNT(*) FILTER (WHERE constraint_message IS NOT NULL) AS check_constraints
+  FROM judged GROUP BY batch_id)""")
+DUPLICATE_GROUPS_SQL = f"""
+SELECT min(id) AS first_id, COUNT(*) AS copies, COUNT(DISTINCT batch_id) AS batches
+FROM fare_staging GROUP BY {_FARE_COLS} HAVING COUNT(*) >= 2"""
+DEDUP_SQL = f"SELECT min(id) AS id, COUNT(*) AS copies FROM fare_staging GROUP BY {_FARE_COLS}"
+REPEATED_KEYS_SQL = """
+SELECT 'file_row' AS "check", file_name || '#' || CAST(source_row_number AS VARCHAR) AS key_value,
+  COUNT(*) AS occurrences
+FROM fare_staging GROUP BY file_name, source_row_number HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'fact_id', CAST(k AS VARCHAR), COUNT(*) FROM (
+  SELECT id AS k FROM fare_staging UNION ALL SELECT flight_price_id FROM fact_fares)
+GROUP BY k HAVING COUNT(*) > 1"""
