@@ -133,7 +133,7 @@ def write_batches(
     parts = (batch_col, *sub_partitions)
     owned = sorted(set(replace_batches or []))
     stale: list[str] = []
-    if owned:
+    if owned and path_exists(spark, root):
         stored = read_table(
             spark, root, T.StructType(
                 [df.schema[c] for c in parts]
