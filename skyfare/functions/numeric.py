@@ -37,5 +37,5 @@ def round_half_even_2(values: pd.Series) -> pd.Series:
 
 def percent_2dp(part: Column, whole: Column) -> Column:
     """part / whole * 100 as a double rounded to two places; 0 when whole is 0."""
-    raw = part.cast("double") / whole.cast("double") * F.lit(100.0)
+    raw = F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
     return F.when(whole > 0, round_half_even_2(raw)).otherwise(F.lit(0.0))
