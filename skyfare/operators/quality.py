@@ -78,12 +78,20 @@ CONSTRAINT_COLUMNS: list[str] = FARE_COLUMNS + ["file_name"]
 _FARE_MAX = 9999999999.99  # largest decimal(12,2)
 
 
-def rule_message(rules: list[Rule] = FARE_RULES) -> Column:
-    """'; ' + message of every firing rule, in order; NULL when none fires."""
-    parts = F.array_compact(
-        F.array(*[F.when(r.fires(), F.lit("; " + r.message)) for r in rules])
-    )
-    return F.when(F.size(parts) > 0, F.array_join(parts, ""))
+def _joined(parts: list[Column]) -> Column:
+    """Concatenate the non-NULL parts; NULL when every part is NULL."""
+    return F.nullif(F.concat_ws("", *parts), F.lit(""))
+
+
+def rule_message(rules: list[Rule] = FARE_RULES, flags: bool = False) -> Column:
+    """'; ' + message of every firing rule, in order; NULL when none fires.
+
+    With ``flags``, each rule's verdict is read from a column named after the
+    rule instead of being evaluated again.
+    """
+    return _joined([
+        F.when(F.col(r.name) if flags else r.fires(), F.lit("; " + r.message)) for r in rules
+    ])
 
 
 def constraint_finding(column: str) -> Column | None:
@@ -113,8 +121,7 @@ def constraint_message() -> Column:
         f = constraint_finding(col)
         if f is not None:
             parts.append(F.when(f, F.lit("; Constraint violation: " + col)))
-    arr = F.array_compact(F.array(*parts))
-    return F.when(F.size(arr) > 0, F.array_join(arr, ""))
+    return _joined(parts)
 
 
 def apply_rules(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
@@ -134,21 +141,29 @@ def judge(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
     a valid row).
     """
     flags = {r.name: r.fires() for r in rules}
-    out = df.withColumns(flags).withColumns({
-        "rule_message": rule_message(rules),
-        "constraint_message": constraint_message(),
+    findings = [f for f in (constraint_finding(c) for c in CONSTRAINT_COLUMNS) if f is not None]
+    any_finding = findings[0]
+    for f in findings[1:]:
+        any_finding = any_finding | f
+    out = df.withColumns(flags).withColumn("check_constraints", any_finding)
+    bad = F.col("check_constraints")
+    for r in rules:
+        bad = bad | F.col(r.name)
+    out = out.withColumns({
+        "rule_message": rule_message(rules, flags=True),
+        "constraint_message": F.when(F.col("check_constraints"), constraint_message()),
+        "is_valid": ~bad,
     })
-    return out.withColumns({
-        "check_constraints": F.col("constraint_message").isNotNull(),
-        "is_valid": F.col("rule_message").isNull() & F.col("constraint_message").isNull(),
-        "validation_message": F.when(
-            F.col("rule_message").isNotNull() | F.col("constraint_message").isNotNull(),
+    return out.withColumn(
+        "validation_message",
+        F.when(
+            ~F.col("is_valid"),
             F.concat(
                 F.coalesce(F.col("rule_message"), F.lit("")),
                 F.coalesce(F.col("constraint_message"), F.lit("")),
             ),
         ),
-    })
+    )
 
 
 JUDGE_SCRATCH = [r.name for r in FARE_RULES] + [

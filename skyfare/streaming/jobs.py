@@ -23,7 +23,11 @@ from skyfare.streaming.kpi_stream import (
     start_daily_fare_stream, start_hourly_quality_stream,
 )
 
-MAX_FILES_PER_TRIGGER = 2
+
+
+def files_per_trigger(spark: SparkSession) -> int:
+    """Micro-batch size in files: a few files per core of the cluster."""
+    return 4 * spark.sparkContext.defaultParallelism
 
 
 def land_staging(spark: SparkSession, tables_dir: str, label: str) -> FareStore:
@@ -41,7 +45,7 @@ def streaming_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = land_staging(spark, tables_dir, "fact-stream")
     q = start_fact_stream(
         spark, store.staging, f"{store.root}/stream_facts", f"{store.root}/stream_quarantine",
-        f"{store.root}/_checkpoints/facts", MAX_FILES_PER_TRIGGER,
+        f"{store.root}/_checkpoints/facts", files_per_trigger(spark),
     )
     drain(q)
     return streamed_facts(spark, f"{store.root}/stream_facts")
@@ -52,7 +56,7 @@ def streaming_airline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = land_staging(spark, tables_dir, "kpi-stream")
     sink = f"{store.root}/stream_airline_state"
     q = start_airline_kpi_stream(
-        spark, store.staging, sink, f"{store.root}/_checkpoints/airline", MAX_FILES_PER_TRIGGER
+        spark, store.staging, sink, f"{store.root}/_checkpoints/airline", files_per_trigger(spark)
     )
     drain(q)
     base = airline_fare_state(named_table(spark, tables_dir, "fact_fares"))
@@ -64,7 +68,7 @@ def hourly_load_quality_stream(spark: SparkSession, tables_dir: str) -> DataFram
     store = land_staging(spark, tables_dir, "hourly-stream")
     sink = f"{store.root}/stream_hourly"
     q = start_hourly_quality_stream(
-        spark, store.staging, sink, f"{store.root}/_checkpoints/hourly", MAX_FILES_PER_TRIGGER
+        spark, store.staging, sink, f"{store.root}/_checkpoints/hourly", files_per_trigger(spark)
     )
     drain(q)
     return hourly_quality(spark, sink)
@@ -76,7 +80,7 @@ def watermarked_daily_fares_stream(spark: SparkSession, tables_dir: str) -> Data
     sink = f"{store.root}/stream_daily"
     q = start_daily_fare_stream(
         spark, store.staging, sink, f"{store.root}/_checkpoints/daily",
-        max_files=MAX_FILES_PER_TRIGGER,
+        max_files=files_per_trigger(spark),
     )
     drain(q)
     return daily_fares(spark, sink).orderBy(F.col("departure_day"))
