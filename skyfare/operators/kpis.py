@@ -127,6 +127,48 @@ def approx_distinct_flights(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+# Advance-purchase windows (days before departure) used to band fares.
+BOOKING_WINDOWS: list[tuple[str, int, int]] = [
+    ("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365),
+]
+
+
+def booking_window_band() -> Column:
+    """The advance-purchase band of ``days_before_departure``; NULL outside."""
+    band = None
+    for label, lo, hi in BOOKING_WINDOWS:
+        cond = F.col("days_before_departure").between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return band
+
+
+def booking_window_fares(facts: DataFrame) -> DataFrame:
+    """Per class and advance-purchase band: fact count and mean fare."""
+    return facts.withColumn("booking_window", booking_window_band()).groupBy(
+        "class", "booking_window"
+    ).agg(F.count(F.lit(1)).alias("record_count"), avg_fare().alias("avg_total_fare_bdt"))
+
+
+def route_monthly_trend(facts: DataFrame) -> DataFrame:
+    """Per directed route and departure month: facts, mean fare and the
+    change against the route's previous month with facts.
+
+    The window runs over the per-route monthly aggregate (one row per route
+    and month), never over fact rows, so a hot route costs no more than any
+    other.
+    """
+    monthly = facts.groupBy(
+        "source_iata", "destination_iata", "departure_year", "departure_month"
+    ).agg(F.count(F.lit(1)).alias("record_count"), avg_fare().alias("avg_total_fare_bdt"))
+    w = Window.partitionBy("source_iata", "destination_iata").orderBy(
+        "departure_year", "departure_month"
+    )
+    prev = F.lag("avg_total_fare_bdt").over(w)
+    return monthly.withColumn(
+        "change_bdt", (F.col("avg_total_fare_bdt") - prev).cast("decimal(13,2)")
+    )
+
+
 # Mergeable per-airline state: sums and counts merge, rounded means do not.
 def airline_fare_state(facts: DataFrame) -> DataFrame:
     """airline, fare_sum decimal(22,2), record_count."""

@@ -294,3 +294,32 @@ SELECT DISTINCT source_iata, destination_iata, route_name, booking_count, avg_to
 FROM kpi_route_state k
 WHERE NOT EXISTS (SELECT 1 FROM written w
                   WHERE w.source_iata = k.source_iata AND w.destination_iata = k.destination_iata)"""
+
+
+def booking_window_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fare and fact count per travel class and advance-purchase band."""
+    return kpis.booking_window_fares(_facts(spark, tables_dir))
+
+
+def route_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean fare per directed route and its change month over month."""
+    return kpis.route_monthly_trend(_facts(spark, tables_dir))
+
+
+BOOKING_WINDOW_FARES_SQL = f"""
+SELECT class, CASE WHEN days_before_departure BETWEEN 0 AND 7 THEN '0-7'
+                   WHEN days_before_departure BETWEEN 8 AND 30 THEN '8-30'
+                   WHEN days_before_departure BETWEEN 31 AND 90 THEN '31-90'
+                   WHEN days_before_departure BETWEEN 91 AND 365 THEN '91-365' END AS booking_window,
+  COUNT(*) AS record_count, {CENTS_MEAN} AS avg_total_fare_bdt
+FROM (SELECT class, days_before_departure, total_fare_bdt AS t FROM fact_fares) GROUP BY 1, 2"""
+ROUTE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT source_iata, destination_iata, departure_year, departure_month, COUNT(*) AS record_count,
+    {CENTS_MEAN} AS avg_total_fare_bdt
+  FROM (SELECT source_iata, destination_iata, departure_year, departure_month, total_fare_bdt AS t
+        FROM fact_fares) GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(avg_total_fare_bdt - lag(avg_total_fare_bdt) OVER (
+    PARTITION BY source_iata, destination_iata ORDER BY departure_year, departure_month)
+  AS DECIMAL(13,2)) AS change_bdt
+FROM m"""
