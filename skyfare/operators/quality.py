@@ -2,7 +2,7 @@
 
 A rule is a name, a message and a predicate that names the *bad* rows.  A
 predicate that evaluates to NULL flags nothing, as in SQL's ``WHERE``.  All
-rules run as one projection, so a row is judged in a single pass and the
+rules run as one projection, so a row is checked in a single pass and the
 verdict depends only on the row itself: judging twice changes nothing.
 """
 
@@ -132,7 +132,7 @@ def apply_rules(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
     )
 
 
-def judge(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
+def verdict(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
     """The full verdict: fare rules followed by the storage constraints.
 
     Adds one boolean per rule (``<rule name>``), ``check_constraints``,
@@ -166,18 +166,18 @@ def judge(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
     )
 
 
-JUDGE_SCRATCH = [r.name for r in FARE_RULES] + [
+VERDICT_SCRATCH = [r.name for r in FARE_RULES] + [
     "check_constraints", "rule_message", "constraint_message",
 ]
 
 
-def batch_summary(judged: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+def batch_summary(checked: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Per batch: total_rows, valid_rows, invalid_count, invalid_pct, quarantined.
 
     invalid_pct is invalid/total*100 as a double rounded to two places (0 for
     an empty batch).  One partial-aggregated pass; only counts move.
     """
-    agg = judged.groupBy(batch_col).agg(
+    agg = checked.groupBy(batch_col).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("is_valid")).alias("valid_rows"),
         F.count_if(~F.col("is_valid")).alias("invalid_count"),
@@ -210,11 +210,11 @@ class QualityGateError(RuntimeError):
         )
 
 
-def rule_hits(judged: DataFrame, batch_col: str = "batch_id",
+def rule_hits(checked: DataFrame, batch_col: str = "batch_id",
               rules: list[Rule] = FARE_RULES) -> DataFrame:
     """Per batch and rule: the number of rows the rule flags (zeros included)."""
     names = [r.name for r in rules] + ["check_constraints"]
-    agg = judged.groupBy(batch_col).agg(
+    agg = checked.groupBy(batch_col).agg(
         *[F.count_if(F.col(n)).alias(n) for n in names]
     )
     stacked = F.stack(

@@ -12,9 +12,9 @@ from skyfare.operators.enrich import (
     date_parts, fact_schema_rows, peak_season, project_rename as project_fields,
     recomputed_total, to_facts,
 )
-from skyfare.operators.quality import judge
+from skyfare.operators.quality import verdict
 from skyfare.plans.defaults import DEFAULT_RUN_TS
-from skyfare.plans.reference_sql import NEW_FACTS_CTE, with_verdict
+from skyfare.plans.report_sql import NEW_FACTS_CTE, with_verdict
 from skyfare.plans.facts import FACT_PARTITIONS, FACT_SORT, load_facts
 from skyfare.plans.store import FareStore
 from skyfare.schemas import FACT_SCHEMA
@@ -23,7 +23,7 @@ from skyfare.sources.tables import named_table, new_work_dir, read_table, write_
 
 def valid_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows with no rule hit and no constraint finding."""
-    return judge(named_table(spark, tables_dir, "fare_staging")).filter("is_valid")
+    return verdict(named_table(spark, tables_dir, "fare_staging")).filter("is_valid")
 
 
 def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def clustered_write(
     ).select(*FACT_SCHEMA.fieldNames())
 
 
-# Reference SQL of the reports above (DuckDB dialect, tables as views).
+# SQL statements of what the reports above return (DuckDB dialect, tables as views).
 TRANSFORM_FIELDS_SQL = with_verdict("""
 SELECT id AS flight_price_id, airline, source AS source_iata, destination AS destination_iata,
   departure_date_time, class, seasonality, days_before_departure, base_fare_bdt,

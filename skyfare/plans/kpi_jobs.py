@@ -13,7 +13,7 @@ from skyfare.operators.replay import replay_top_route_upserts
 from skyfare.operators.upsert import keyed_upsert as upsert
 from skyfare.operators.enrich import to_facts
 from skyfare.plans.defaults import DEFAULT_RUN_TS
-from skyfare.plans.reference_sql import (
+from skyfare.plans.report_sql import (
     CENTS_MEAN, CENTS_MEAN_OF_SUMS, NEW_FACTS_CTE, RUN_TS, with_verdict,
 )
 from skyfare.plans.fact_jobs import valid_staged
@@ -164,7 +164,7 @@ def batch_referential_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the reports above (DuckDB dialect, tables as views).
+# SQL statements of what the reports above return (DuckDB dialect, tables as views).
 AVG_FARE_BY_AIRLINE_SQL = f"""
 SELECT airline, {CENTS_MEAN} AS avg_total_fare_bdt, COUNT(*) AS record_count
 FROM (SELECT airline, total_fare_bdt AS t FROM fact_fares) GROUP BY airline"""

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from skyfare.operators import audit, duplicates
 from skyfare.operators.quality import (
-    RULES_BY_NAME, apply_rules as apply_fare_rules, batch_summary, gate, judge,
+    RULES_BY_NAME, apply_rules as apply_fare_rules, batch_summary, gate, verdict,
     rule_hits,
 )
 from skyfare.plans.defaults import DEFAULT_RUN_TS
-from skyfare.plans.reference_sql import RUN_TS, with_verdict
+from skyfare.plans.report_sql import RUN_TS, with_verdict
 from skyfare.plans.store import FareStore
 from skyfare.plans.validate import annotate_quarantine, quarantine_rows, validate_batches
 from skyfare.schemas import FARE_COLUMNS, STAGING_SCHEMA, VALIDATED_SCHEMA
@@ -25,8 +25,8 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named_table(spark, tables_dir, "fare_staging")
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return judge(_staging(spark, tables_dir))
+def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return verdict(_staging(spark, tables_dir))
 
 
 def staging_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,26 +63,26 @@ def apply_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage-constraint findings of each staged row that has any."""
-    return _judged(spark, tables_dir).filter("check_constraints").select(
+    return _checked(spark, tables_dir).filter("check_constraints").select(
         "id", "constraint_message"
     )
 
 
 def select_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected staged rows with their full messages."""
-    return _judged(spark, tables_dir).filter(~F.col("is_valid")).select(
+    return _checked(spark, tables_dir).filter(~F.col("is_valid")).select(
         "id", "batch_id", "validation_message"
     )
 
 
 def select_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows that pass every rule and constraint."""
-    return _judged(spark, tables_dir).filter("is_valid").select("id", *FARE_COLUMNS, "batch_id")
+    return _checked(spark, tables_dir).filter("is_valid").select("id", *FARE_COLUMNS, "batch_id")
 
 
 def annotate_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine audit columns of every rejected row."""
-    inv = _judged(spark, tables_dir).filter(~F.col("is_valid"))
+    inv = _checked(spark, tables_dir).filter(~F.col("is_valid"))
     return annotate_quarantine(inv, DEFAULT_RUN_TS).select(
         "id", "batch_id", "quarantine_timestamp", "quarantine_reason_summary",
         "quarantine_notes", "is_valid",
@@ -91,7 +91,7 @@ def annotate_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows per batch and reason summary."""
-    inv = _judged(spark, tables_dir).filter(~F.col("is_valid"))
+    inv = _checked(spark, tables_dir).filter(~F.col("is_valid"))
     return annotate_quarantine(inv, DEFAULT_RUN_TS).groupBy(
         "batch_id", "quarantine_reason_summary"
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -100,9 +100,9 @@ def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected rows to a quarantine table by batch; read them back."""
     store = FareStore(new_work_dir(spark, "quarantine"))
-    judged = _judged(spark, tables_dir)
-    batches = [r[0] for r in judged.select("batch_id").distinct().collect()]
-    write_batches(quarantine_rows(judged, DEFAULT_RUN_TS), store.quarantine,
+    checked = _checked(spark, tables_dir)
+    batches = [r[0] for r in checked.select("batch_id").distinct().collect()]
+    write_batches(quarantine_rows(checked, DEFAULT_RUN_TS), store.quarantine,
                   replace_batches=batches)
     return store.read_quarantine(spark).select(
         "id", *FARE_COLUMNS, "batch_id", "is_valid", "validation_message"
@@ -143,7 +143,7 @@ def staging_validate_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gate(batch_summary(_judged(spark, tables_dir)))
+    return gate(batch_summary(_checked(spark, tables_dir)))
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,19 +155,19 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each rule flags, per batch (a row may count under several)."""
-    return rule_hits(_judged(spark, tables_dir))
+    return rule_hits(_checked(spark, tables_dir))
 
 
 def invalid_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per batch, each row once."""
-    return _judged(spark, tables_dir).groupBy("batch_id").agg(
+    return _checked(spark, tables_dir).groupBy("batch_id").agg(
         F.count_if(~F.col("is_valid")).alias("invalid_count")
     )
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-batch validation summary."""
-    return batch_summary(_judged(spark, tables_dir))
+    return batch_summary(_checked(spark, tables_dir))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the reports above (DuckDB dialect, tables as views).
+# SQL statements of what the reports above return (DuckDB dialect, tables as views).
 _FARE_COLS = ", ".join(FARE_COLUMNS)
 
 STAGING_ROWS_SQL = "SELECT * FROM fare_staging"
@@ -223,10 +223,10 @@ RULE_TIME_ORDER_SQL = """SELECT id, 'Departure after arrival' AS message FROM fa
 WHERE COALESCE(departure_date_time >= arrival_date_time, FALSE)"""
 
 RULE_VERDICT_SQL = with_verdict(
-    "SELECT id, rule_message IS NULL AS is_valid, rule_message AS validation_message FROM judged"
+    "SELECT id, rule_message IS NULL AS is_valid, rule_message AS validation_message FROM checked"
 )
 CONSTRAINT_FINDINGS_SQL = with_verdict(
-    "SELECT id, constraint_message FROM judged WHERE constraint_message IS NOT NULL"
+    "SELECT id, constraint_message FROM checked WHERE constraint_message IS NOT NULL"
 )
 INVALID_ROWS_SQL = with_verdict(
     "SELECT id, batch_id, validation_message FROM verdict WHERE NOT is_valid"
@@ -276,7 +276,7 @@ SELECT batch_id, rule, hits FROM flags UNPIVOT (hits FOR rule IN
       AS rule_booking_window,
     COUNT(*) FILTER (WHERE rule_message LIKE '%; Departure after arrival%') AS rule_time_order,
     COUNT(*) FILTER (WHERE constraint_message IS NOT NULL) AS check_constraints
-  FROM judged GROUP BY batch_id)""")
+  FROM checked GROUP BY batch_id)""")
 DUPLICATE_GROUPS_SQL = f"""
 SELECT min(id) AS first_id, COUNT(*) AS copies, COUNT(DISTINCT batch_id) AS batches
 FROM fare_staging GROUP BY {_FARE_COLS} HAVING COUNT(*) >= 2"""

@@ -1,8 +1,8 @@
-"""Shared SQL fragments of the reference queries kept beside each report.
+"""Shared SQL fragments of the statements kept beside each report.
 
 The reports are written with the DataFrame API; each also has a plain SQL
 statement of what it returns (DuckDB dialect, tables as views by name), used
-by the tests as an independent oracle.
+by the tests as an independent check.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ RUN_TS = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 
 # Every staged row with its rule message, constraint message and verdict.
 VERDICT_CTE = """
-judged AS (
+checked AS (
   SELECT *,
     NULLIF(CONCAT(
       CASE WHEN COALESCE(airline IS NULL OR source IS NULL OR destination IS NULL
@@ -64,7 +64,7 @@ verdict AS (
     CASE WHEN rule_message IS NULL AND constraint_message IS NULL THEN NULL
          ELSE CONCAT(COALESCE(rule_message, ''), COALESCE(constraint_message, '')) END
       AS validation_message
-  FROM judged
+  FROM checked
 ),
 summary AS (
   SELECT batch_id, COUNT(*) AS total_rows,

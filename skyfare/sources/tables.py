@@ -222,7 +222,7 @@ def named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema.
 
     Tables without a declared schema are read as stored.  Staged fare rows,
-    which every report judges row by row, are spread over the cluster's cores
+    which every report checks row by row, are spread over the cluster's cores
     (see :func:`spread`); tables that are only aggregated are left as scanned,
     since partial aggregation already runs where the data is read.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.operators.enrich import to_facts
-from skyfare.operators.quality import judge
+from skyfare.operators.quality import verdict
 from skyfare.plans.validate import quarantine_rows
 from skyfare.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
 from skyfare.streaming.common import read_epochs, staging_stream, write_epoch
@@ -23,7 +23,7 @@ def start_fact_stream(
     max_files: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Judge each micro-batch, quarantine its rejects and append its facts.
+    """Check each micro-batch, quarantine its rejects and append its facts.
 
     Each micro-batch's facts carry that micro-batch's own load time.  Output
     folders are keyed by micro-batch id, so a replay after a crash rewrites
@@ -32,10 +32,10 @@ def start_fact_stream(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         load_ts = dt.datetime.now(dt.timezone.utc)
-        judged = judge(batch).persist()
-        write_epoch(quarantine_rows(judged, load_ts), quarantine_root, epoch_id)
-        write_epoch(to_facts(judged.filter("is_valid"), load_ts), facts_root, epoch_id)
-        judged.unpersist()
+        checked = verdict(batch).persist()
+        write_epoch(quarantine_rows(checked, load_ts), quarantine_root, epoch_id)
+        write_epoch(to_facts(checked.filter("is_valid"), load_ts), facts_root, epoch_id)
+        checked.unpersist()
 
     w = staging_stream(spark, staging_path, max_files).writeStream.foreachBatch(per_batch)
     w = w.option("checkpointLocation", checkpoint)

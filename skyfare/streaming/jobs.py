@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.operators.kpis import airline_fare_state
-from skyfare.plans.reference_sql import CENTS_MEAN, NEW_FACTS_CTE, with_verdict
+from skyfare.plans.report_sql import CENTS_MEAN, NEW_FACTS_CTE, with_verdict
 from skyfare.plans.store import FareStore
 from skyfare.schemas import STAGING_SCHEMA
 from skyfare.sources.tables import named_table, new_work_dir, write_batches
@@ -86,7 +86,7 @@ def watermarked_daily_fares_stream(spark: SparkSession, tables_dir: str) -> Data
     return daily_fares(spark, sink).orderBy(F.col("departure_day"))
 
 
-# Reference SQL of the drained stream results (DuckDB dialect, tables as views).
+# SQL statements of the drained stream results (DuckDB dialect, tables as views).
 HOURLY_QUALITY_SQL = with_verdict("""
 SELECT date_trunc('hour', ingestion_timestamp) AS window_start, COUNT(*) AS rows,
   COUNT(*) FILTER (WHERE NOT is_valid) AS invalid_rows

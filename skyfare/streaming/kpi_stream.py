@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfare.functions.numeric import mean_2dp
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.kpis import finish_fare_state, merge_fare_state
-from skyfare.operators.quality import judge
+from skyfare.operators.quality import verdict
 from skyfare.streaming.common import read_epochs, read_latest_epoch, staging_stream, write_epoch
 
 AIRLINE_STATE_SCHEMA = T.StructType([
@@ -53,7 +53,7 @@ def start_airline_kpi_stream(
     The state store keeps exact sums and counts (never rounded means), so
     the mean can be finished at any time; every late or old row counts.
     """
-    facts = to_facts(judge(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
+    facts = to_facts(verdict(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
                      F.current_timestamp())
     state = facts.groupBy("airline").agg(
         F.sum("total_fare_bdt").cast("decimal(22,2)").alias("fare_sum"),
@@ -78,8 +78,8 @@ def start_hourly_quality_stream(
     No watermark: a row counts however late it arrives.  State holds one
     entry per hour of load time.
     """
-    judged = judge(staging_stream(spark, staging_path, max_files))
-    hourly = judged.groupBy(F.window("ingestion_timestamp", "1 hour")).agg(
+    checked = verdict(staging_stream(spark, staging_path, max_files))
+    hourly = checked.groupBy(F.window("ingestion_timestamp", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows")
     ).select(F.col("window.start").alias("window_start"), "rows", "invalid_rows")
     return _start(hourly, "complete", sink_root, checkpoint, available_now)
@@ -98,7 +98,7 @@ def start_daily_fare_stream(
     Event time is the departure (wall clock read as UTC).  Rows for a day
     the watermark has already closed are dropped; state keeps only open days.
     """
-    facts = to_facts(judge(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
+    facts = to_facts(verdict(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
                      F.current_timestamp()).withColumn(
         "departure_ts", F.col("departure_date").cast("timestamp")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.numeric import percent_2dp
 from skyfare.operators import kpis
-from skyfare.operators.quality import batch_summary, gate, judge
+from skyfare.operators.quality import batch_summary, gate, verdict
 from skyfare.operators.replay import replay_top_route_upserts
 from skyfare.operators.upsert import keyed_upsert
 from skyfare.schemas import FACT_SCHEMA, KPI_AIRLINE_SCHEMA, KPI_ROUTE_SCHEMA, STAGING_SCHEMA
@@ -96,11 +96,11 @@ def _staged(spark, n_bad, n_total, batch="b"):
 
 
 def test_gate_boundaries(spark):
-    ok = gate(batch_summary(judge(_staged(spark, 90004, 100000, "pass")))).first()
+    ok = gate(batch_summary(verdict(_staged(spark, 90004, 100000, "pass")))).first()
     assert (ok["invalid_pct"], ok["gate_passed"]) == (90.0, True)
-    bad = gate(batch_summary(judge(_staged(spark, 90006, 100000, "fail")))).first()
+    bad = gate(batch_summary(verdict(_staged(spark, 90006, 100000, "fail")))).first()
     assert (bad["invalid_pct"], bad["gate_passed"]) == (90.01, False)
-    nine = gate(batch_summary(judge(_staged(spark, 9, 10)))).first()
+    nine = gate(batch_summary(verdict(_staged(spark, 9, 10)))).first()
     assert (nine["invalid_pct"], nine["gate_passed"]) == (90.0, True)
 
 

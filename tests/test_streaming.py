@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.kpis import airline_fare_state, avg_fare_by_airline
-from skyfare.operators.quality import judge
+from skyfare.operators.quality import verdict
 from skyfare.plans.store import FareStore
 from skyfare.schemas import STAGING_SCHEMA
 from skyfare.sources.tables import named_table, new_work_dir, write_batches
@@ -40,7 +40,7 @@ def test_fact_stream_survives_restart(spark, sf001):
     # A third start finds nothing new.
     drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
     got = streamed_facts(spark, facts_root).drop("ingestion_timestamp")
-    want = to_facts(judge(staged).filter("is_valid"), F.current_timestamp()).drop(
+    want = to_facts(verdict(staged).filter("is_valid"), F.current_timestamp()).drop(
         "ingestion_timestamp")
     assert 0 < first < got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -56,11 +56,11 @@ def test_airline_and_hourly_streams_equal_batch_results(spark, sf001):
     drain(start_hourly_quality_stream(spark, store.staging, hsink, f"{store.root}/_h", max_files=1))
     facts = named_table(spark, sf001, "fact_fares")
     got = airline_kpis(spark, sink, airline_fare_state(facts))
-    new = to_facts(judge(staged).filter("is_valid"), F.current_timestamp())
+    new = to_facts(verdict(staged).filter("is_valid"), F.current_timestamp())
     want = avg_fare_by_airline(facts.unionByName(new))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     hourly = hourly_quality(spark, hsink)
-    j = judge(staged)
+    j = verdict(staged)
     want_h = j.groupBy(F.date_trunc("hour", "ingestion_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows"))
     assert hourly.exceptAll(want_h).count() == 0 and want_h.exceptAll(hourly).count() == 0
