@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -189,8 +190,14 @@ def publish_snapshot(
     spark = next(iter(tables.values())).sparkSession
     current = published_version(spark, root)
     version = 1 if current is None else current + 1
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={version}/{name}")
+
+    # The tables are small and independent: submit their jobs together.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(write, tables.items()))
     marker = spark.createDataFrame([(version, run_ts)], _VERSIONS_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{root}/_published")
     return version
