@@ -156,3 +156,14 @@ def test_header_only_upload_writes_no_facts(spark, store):
     summary = run_fare_batches(spark, lines, store, RUN_TS)
     assert summary.count() == 0
     assert store.read_facts(spark).count() == 0
+
+
+def test_constraint_violations_can_abort_the_load(spark, store):
+    from skyfare.plans.ingest import ingest_lines
+    from skyfare.plans.validate import ConstraintViolationError, validate_batches
+
+    staged = ingest_lines(spark, boundary_lines(spark), store, RUN_TS)
+    with pytest.raises(ConstraintViolationError) as err:
+        validate_batches(spark, staged, store, RUN_TS, on_violation="fail")
+    assert err.value.sample[0][1] == "; Constraint violation: departure_date_time"
+    assert store.read_quarantine(spark).count() == 0
