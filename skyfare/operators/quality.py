@@ -198,18 +198,36 @@ def gate(summary: DataFrame, threshold: float = DEFAULT_GATE_THRESHOLD) -> DataF
 
 
 class QualityGateError(RuntimeError):
-    """Raised after quarantine when a batch's invalid share is above the gate."""
+    """Raised after quarantine when a batch's invalid share is above the gate.
 
-    def __init__(self, failed: list[tuple[str, float]], threshold: float):
+    ``failed`` lists up to the first 100 failing batches (by id) and
+    ``count`` is the number of failing batches.
+    """
+
+    def __init__(self, failed: list[tuple[str, float]], threshold: float, count: int | None = None):
         self.failed = failed
         self.threshold = threshold
-        desc = ", ".join(f"{b}: {p}%" for b, p in failed)
+        self.count = len(failed) if count is None else count
+        desc = ", ".join(f"{b}: {p}%" for b, p in failed[:10])
         super().__init__(
-            f"{len(failed)} batch(es) above the {threshold}% invalid-row gate ({desc}); "
+            f"{self.count} batch(es) above the {threshold}% invalid-row gate ({desc}); "
             "their quarantine is written and their facts are not loaded"
         )
 
 
+GATE_REPORT_LIMIT = 100
+
+
+def raise_gate_failures(summary: DataFrame, threshold: float) -> None:
+    """Raise :class:`QualityGateError` when any batch of ``summary`` failed."""
+    failing = summary.filter(~F.col("gate_passed"))
+    first = [(r[0], r[1]) for r in failing.select("batch_id", "invalid_pct")
+             .orderBy("batch_id").limit(GATE_REPORT_LIMIT).collect()]
+    if first:
+        count = len(first) if len(first) < GATE_REPORT_LIMIT else failing.count()
+        raise QualityGateError(first, threshold, count)
+
+
 def rule_hits(checked: DataFrame, batch_col: str = "batch_id",
               rules: list[Rule] = FARE_RULES) -> DataFrame:
     """Per batch and rule: the number of rows the rule flags (zeros included)."""

@@ -70,17 +70,16 @@ def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(produced, "position int, column_name string, data_type string")
 
 
-def _new_facts_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[FareStore, list[str]]:
+def _new_facts_store(spark: SparkSession, tables_dir: str, label: str) -> FareStore:
     store = FareStore(new_work_dir(spark, label))
     valid = valid_staged(spark, tables_dir)
-    batches = [r[0] for r in valid.select("batch_id").distinct().collect()]
-    load_facts(valid, store, DEFAULT_RUN_TS, batches)
-    return store, batches
+    load_facts(valid, store, DEFAULT_RUN_TS, valid.select("batch_id").distinct())
+    return store
 
 
 def fact_transform_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich every valid staged row into a fact and append it by batch."""
-    store, _ = _new_facts_store(spark, tables_dir, "facts")
+    store = _new_facts_store(spark, tables_dir, "facts")
     return store.read_facts(spark)
 
 
@@ -88,13 +87,10 @@ def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts plus the new facts, read back from the fact table."""
     store = FareStore(new_work_dir(spark, "fact-append"))
     old = named_table(spark, tables_dir, "fact_fares")
-    old_batches = [r[0] for r in old.select("batch_id").distinct().collect()]
     write_batches(old, store.facts, sub_partitions=FACT_PARTITIONS,
-                  replace_batches=[b for b in old_batches if b is not None],
-                  sort_within=FACT_SORT)
+                  replace_batches=old.select("batch_id").distinct(), sort_within=FACT_SORT)
     valid = valid_staged(spark, tables_dir)
-    batches = [r[0] for r in valid.select("batch_id").distinct().collect()]
-    load_facts(valid, store, DEFAULT_RUN_TS, batches)
+    load_facts(valid, store, DEFAULT_RUN_TS, valid.select("batch_id").distinct())
     return store.read_facts(spark)
 
 

@@ -101,9 +101,8 @@ def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected rows to a quarantine table by batch; read them back."""
     store = FareStore(new_work_dir(spark, "quarantine"))
     checked = _checked(spark, tables_dir)
-    batches = [r[0] for r in checked.select("batch_id").distinct().collect()]
     write_batches(quarantine_rows(checked, DEFAULT_RUN_TS), store.quarantine,
-                  replace_batches=batches)
+                  replace_batches=checked.select("batch_id").distinct())
     return store.read_quarantine(spark).select(
         "id", *FARE_COLUMNS, "batch_id", "is_valid", "validation_message"
     )
@@ -116,8 +115,7 @@ def _validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[
         "is_valid": F.lit(True), "validation_message": F.lit(None).cast("string"),
     }).select(*VALIDATED_SCHEMA.fieldNames())
     batch_df = staged.select("batch_id").distinct()
-    write_batches(staged, store.staging,
-                  replace_batches=[r[0] for r in batch_df.collect()], new_partitions=batch_df)
+    write_batches(staged, store.staging, replace_batches=batch_df, new_partitions=batch_df)
     summary = validate_batches(
         spark, store.read_staging(spark), store, DEFAULT_RUN_TS, raise_on_gate=False
     )

@@ -74,7 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list ``path``."""
+    """True when ``path`` exists, asked of its Hadoop file system (no listing)."""
+    jvm = spark.sparkContext._jvm
+    if jvm is not None:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
     try:
         spark.read.format("binaryFile").load(path).limit(0).collect()
         return True
@@ -112,46 +116,50 @@ def partition_dir(root: str, column: str, value: str | None) -> str:
     return f"{root.rstrip('/')}/{column}={text}"
 
 
+def batch_frame(spark: SparkSession, batches: list[str] | DataFrame, column: str = "batch_id") -> DataFrame:
+    """Batch ids as a one-column DataFrame (lists are turned into one)."""
+    if isinstance(batches, DataFrame):
+        return batches.select(F.col(batches.columns[0]).alias(column))
+    rows = [(b,) for b in dict.fromkeys(batches)]
+    return spark.createDataFrame(rows, T.StructType([T.StructField(column, T.StringType())]))
+
+
 def write_batches(
     df: DataFrame,
     root: str,
     batch_col: str = "batch_id",
     sub_partitions: tuple[str, ...] = (),
-    replace_batches: list[str] | None = None,
+    replace_batches: list[str] | DataFrame | None = None,
     sort_within: tuple[str, ...] = (),
     new_partitions: DataFrame | None = None,
 ) -> None:
     """Write ``df`` partitioned by batch, replacing each written batch whole.
 
-    ``replace_batches`` lists every batch this write owns, including batches
-    that now have no rows (their old rows must go).  ``new_partitions``, when
-    given, lists the partition values ``df`` covers, which saves a pass over
-    ``df``.  Batches whose new rows
-    cover all their stored sub-partitions go through one dynamic-overwrite
-    job; the rare rest are overwritten directory by directory.
+    ``replace_batches`` names every batch this write owns (a list or a
+    one-column DataFrame), including batches that now have no rows: their
+    old rows must go.  ``new_partitions``, when given, lists the partition
+    values ``df`` covers, which saves a pass over ``df``.  Batches whose new
+    rows cover all their stored sub-partitions go through one
+    dynamic-overwrite job; only the rare rest (their ids are the only values
+    collected) are overwritten directory by directory.
     """
     spark = df.sparkSession
     parts = (batch_col, *sub_partitions)
-    owned = sorted(set(replace_batches or []))
     stale: list[str] = []
-    if owned and path_exists(spark, root):
-        stored = read_table(
-            spark, root, T.StructType(
-                [df.schema[c] for c in parts]
-            ),
-        )
-        stored_parts = stored.filter(F.col(batch_col).isin(owned)).distinct()
+    if replace_batches is not None and path_exists(spark, root):
+        owned = batch_frame(spark, replace_batches, batch_col)
+        stored = read_table(spark, root, T.StructType([df.schema[c] for c in parts]))
+        stored_parts = stored.join(owned, batch_col, "left_semi").distinct()
         new_parts = (new_partitions if new_partitions is not None else df).select(*parts).distinct()
         stale = [
             r[0] for r in stored_parts.join(new_parts, list(parts), "left_anti")
             .select(batch_col).distinct().collect()
         ]
     body = df.filter(~F.col(batch_col).isin(stale)) if stale else df
-    writer = body
     if sort_within:
-        writer = writer.sortWithinPartitions(*parts, *sort_within)
+        body = body.sortWithinPartitions(*parts, *sort_within)
     (
-        writer.write.mode("overwrite")
+        body.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(root)

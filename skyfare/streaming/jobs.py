@@ -35,8 +35,7 @@ def land_staging(spark: SparkSession, tables_dir: str, label: str) -> FareStore:
     store = FareStore(new_work_dir(spark, label))
     staged = named_table(spark, tables_dir, "fare_staging").select(*STAGING_SCHEMA.fieldNames())
     batch_df = staged.select("batch_id").distinct()
-    write_batches(staged, store.staging, replace_batches=[r[0] for r in batch_df.collect()],
-                  new_partitions=batch_df)
+    write_batches(staged, store.staging, replace_batches=batch_df, new_partitions=batch_df)
     return store
 
 
