@@ -95,6 +95,8 @@ def require_input(spark: SparkSession, paths: list[str]) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with its declared schema; absent -> zero rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as e:
@@ -182,6 +184,8 @@ _VERSIONS_SCHEMA = T.StructType([
 
 def published_version(spark: SparkSession, root: str) -> int | None:
     """Highest published version of a snapshot set, or None."""
+    if not path_exists(spark, f"{root}/_published"):
+        return None
     v = read_table(spark, f"{root}/_published", _VERSIONS_SCHEMA).agg(F.max("version")).first()
     return None if v is None or v[0] is None else int(v[0])
 
