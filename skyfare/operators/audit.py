@@ -114,3 +114,28 @@ def lineage_by_airline(valid: DataFrame) -> DataFrame:
         F.count_distinct("batch_id").alias("batches"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
+
+
+LATE_DEPARTURE_DAYS = 30
+
+
+def late_departures(staged: DataFrame, days: int = LATE_DEPARTURE_DAYS) -> DataFrame:
+    """Per batch: rows whose departure lies more than ``days`` before the
+    batch was loaded, i.e. fares for flights that had long left when the
+    upload arrived.
+
+    The load time is the batch's earliest ``ingestion_timestamp`` read as a
+    UTC wall clock.  One join of the rows with a one-row-per-batch table.
+    """
+    loads = staged.groupBy("batch_id").agg(
+        F.min(F.to_timestamp_ntz(F.date_format("ingestion_timestamp", "yyyy-MM-dd HH:mm:ss")))
+        .alias("loaded_at")
+    )
+    j = staged.select("batch_id", "departure_date_time").join(loads, "batch_id")
+    late = F.col("departure_date_time") < F.col("loaded_at") - F.make_dt_interval(F.lit(days))
+    return j.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.min(F.when(late, F.col("departure_date_time"))).alias("earliest_late_departure"),
+        F.first("loaded_at").alias("loaded_at"),
+    )

@@ -287,3 +287,21 @@ UNION ALL
 SELECT 'fact_id', CAST(k AS VARCHAR), COUNT(*) FROM (
   SELECT id AS k FROM fare_staging UNION ALL SELECT flight_price_id FROM fact_fares)
 GROUP BY k HAVING COUNT(*) > 1"""
+
+
+def late_departure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged batch: rows whose flight left more than 30 days before the
+    batch was loaded."""
+    return audit.late_departures(_staging(spark, tables_dir))
+
+
+LATE_DEPARTURES_SQL = """
+WITH loads AS (
+  SELECT batch_id, min(CAST(timezone('UTC', ingestion_timestamp) AS TIMESTAMP)) AS loaded_at
+  FROM fare_staging GROUP BY batch_id)
+SELECT s.batch_id, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE s.departure_date_time < l.loaded_at - INTERVAL 30 DAY) AS late_rows,
+  min(s.departure_date_time) FILTER (WHERE s.departure_date_time < l.loaded_at - INTERVAL 30 DAY)
+    AS earliest_late_departure,
+  any_value(l.loaded_at) AS loaded_at
+FROM fare_staging s JOIN loads l ON s.batch_id = l.batch_id GROUP BY s.batch_id"""
