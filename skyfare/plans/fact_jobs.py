@@ -18,12 +18,12 @@ from skyfare.plans.report_sql import NEW_FACTS_CTE, with_verdict
 from skyfare.plans.facts import FACT_PARTITIONS, FACT_SORT, load_facts
 from skyfare.plans.store import FareStore
 from skyfare.schemas import FACT_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, read_table, write_batches
+from skyfare.sources.tables import named_table, new_work_dir, read_table, spread, write_batches
 
 
 def valid_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows with no rule hit and no constraint finding."""
-    return verdict(named_table(spark, tables_dir, "fare_staging")).filter("is_valid")
+    return verdict(spread(named_table(spark, tables_dir, "fare_staging"))).filter("is_valid")
 
 
 def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
