@@ -191,13 +191,14 @@ def published_version(spark: SparkSession, root: str) -> int | None:
 
 
 def publish_snapshot(
-    tables: dict[str, DataFrame], root: str, run_ts: dt.datetime
+    tables: dict[str, DataFrame], root: str, run_ts: dt.datetime, single_file: bool = True
 ) -> int:
     """Write every table as one new version, then publish that version.
 
     Readers follow :func:`published_version`, so they see either the old set
     or the complete new set, never a mix.  A crashed write leaves an
-    unpublished version that the next write replaces.
+    unpublished version that the next write replaces.  ``single_file`` writes
+    each table as one file; use it only for tables of bounded size.
     """
     spark = next(iter(tables.values())).sparkSession
     current = published_version(spark, root)
@@ -205,7 +206,8 @@ def publish_snapshot(
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={version}/{name}")
+        out = df.coalesce(1) if single_file else df
+        out.write.mode("overwrite").parquet(f"{root}/v={version}/{name}")
 
     # The tables are small and independent: submit their jobs together.
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
