@@ -127,10 +127,11 @@ def late_departures(staged: DataFrame, days: int = LATE_DEPARTURE_DAYS) -> DataF
     The load time is the batch's earliest ``ingestion_timestamp`` read as a
     UTC wall clock.  One join of the rows with a one-row-per-batch table.
     """
-    loads = staged.groupBy("batch_id").agg(
-        F.min(F.to_timestamp_ntz(F.date_format("ingestion_timestamp", "yyyy-MM-dd HH:mm:ss")))
-        .alias("loaded_at")
+    session_tz = staged.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.convert_timezone(
+        F.lit(session_tz), F.lit("UTC"), F.col("ingestion_timestamp").cast("timestamp_ntz")
     )
+    loads = staged.groupBy("batch_id").agg(F.min(utc_wall_clock).alias("loaded_at"))
     j = staged.select("batch_id", "departure_date_time").join(loads, "batch_id")
     late = F.col("departure_date_time") < F.col("loaded_at") - F.make_dt_interval(F.lit(days))
     return j.groupBy("batch_id").agg(

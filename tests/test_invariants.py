@@ -53,3 +53,16 @@ def test_results_do_not_depend_on_partition_count(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_late_departures_do_not_depend_on_session_zone(spark, sf01):
+    from skyfare.plans.quality_jobs import late_departure_report
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(map(tuple, late_departure_report(spark, sf01).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Dhaka")
+        local = sorted(map(tuple, late_departure_report(spark, sf01).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
