@@ -18,7 +18,7 @@ from skyfare.plans.report_sql import RUN_TS, with_verdict
 from skyfare.plans.store import FareStore
 from skyfare.plans.validate import annotate_quarantine, quarantine_rows, validate_batches
 from skyfare.schemas import FARE_COLUMNS, STAGING_SCHEMA, VALIDATED_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, spread, write_batches
+from skyfare.sources.tables import named_table, new_work_dir, write_batches
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows with their verdict; the row checks run on every core
-    even when the table scans as a single split."""
-    return verdict(spread(_staging(spark, tables_dir)))
+    """Staged rows with their verdict."""
+    return verdict(_staging(spark, tables_dir))
 
 
 def staging_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

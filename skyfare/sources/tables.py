@@ -225,20 +225,6 @@ def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     return read_table(spark, f"{root}/v={v}/{name}", schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group scans as a single task; the
-    per-row work after it (rule checks, parsing) would then run on one core.
-    Inputs already split at least as finely as the cluster's parallelism are
-    returned unchanged, so large tables pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema.
 
