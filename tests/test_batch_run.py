@@ -167,3 +167,25 @@ def test_constraint_violations_can_abort_the_load(spark, store):
         validate_batches(spark, staged, store, RUN_TS, on_violation="fail")
     assert err.value.sample[0][1] == "; Constraint violation: departure_date_time"
     assert store.read_quarantine(spark).count() == 0
+
+
+def test_rerun_replaces_every_trace_of_the_old_load(spark, store):
+    run_fare_batches(spark, boundary_lines(spark, "up/same.csv"), store, RUN_TS)
+    assert store.read_quarantine(spark).count() == 10
+    # Made-up corrected upload under the same name: all rows valid, and the
+    # flights now depart in 2026 instead of 2025.
+    rows = [HEADER] + [
+        ",".join({**BASE, "dep": "2026-05-01 10:00:00", "arr": "2026-05-01 11:00:00"}[c]
+                 for c in COLS)
+    ] * 3
+    lines = spark.createDataFrame(
+        [("up/same.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA
+    )
+    summary = run_fare_batches(spark, lines, store, RUN_TS).collect()
+    assert [(r["batch_id"], r["total_rows"], r["invalid_count"]) for r in summary] == [
+        ("same.csv", 3, 0)]
+    assert store.read_quarantine(spark).count() == 0
+    assert store.read_staging(spark).count() == 3
+    facts = store.read_facts(spark)
+    assert [r[0] for r in facts.select("departure_year").distinct().collect()] == [2026]
+    assert facts.count() == 3
