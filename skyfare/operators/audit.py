@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.functions.timeutil import utc_wall_clock
 from skyfare.operators.kpis import avg_fare_by_airline
 
 
@@ -127,11 +128,8 @@ def late_departures(staged: DataFrame, days: int = LATE_DEPARTURE_DAYS) -> DataF
     The load time is the batch's earliest ``ingestion_timestamp`` read as a
     UTC wall clock.  One join of the rows with a one-row-per-batch table.
     """
-    session_tz = staged.sparkSession.conf.get("spark.sql.session.timeZone")
-    utc_wall_clock = F.convert_timezone(
-        F.lit(session_tz), F.lit("UTC"), F.col("ingestion_timestamp").cast("timestamp_ntz")
-    )
-    loads = staged.groupBy("batch_id").agg(F.min(utc_wall_clock).alias("loaded_at"))
+    loaded = utc_wall_clock(staged.sparkSession, F.col("ingestion_timestamp"))
+    loads = staged.groupBy("batch_id").agg(F.min(loaded).alias("loaded_at"))
     j = staged.select("batch_id", "departure_date_time").join(loads, "batch_id")
     late = F.col("departure_date_time") < F.col("loaded_at") - F.make_dt_interval(F.lit(days))
     return j.groupBy("batch_id").agg(

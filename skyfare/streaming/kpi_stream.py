@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.functions.numeric import mean_2dp
+from skyfare.functions.timeutil import wall_clock_as_utc
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.kpis import finish_fare_state, merge_fare_state
 from skyfare.operators.quality import verdict
@@ -100,7 +101,7 @@ def start_daily_fare_stream(
     """
     facts = to_facts(verdict(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
                      F.current_timestamp()).withColumn(
-        "departure_ts", F.col("departure_date").cast("timestamp")
+        "departure_ts", wall_clock_as_utc(spark, F.col("departure_date"))
     )
     daily = facts.withWatermark("departure_ts", watermark).groupBy(
         F.window("departure_ts", "1 day")
