@@ -167,3 +167,21 @@ def test_quantiles_and_distinct_counts_are_close(spark):
         exact = len({(r[2], r[3], dt.date(2024, 1 + r[0] % 12, 1 + r[0] % 28))
                      for r in rows if r[1] == a})
         assert abs(est[a] - exact) <= 0.05 * exact
+
+
+def test_fare_state_merges_in_any_order(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["A", "B", "C "]), "X", "Y", "%d.%02d" % (rnd.randint(1, 500),
+             rnd.randint(0, 99)), "b%d" % (i % 4), TS) for i in range(400)]
+    facts = _facts(spark, rows)
+    parts = [kpis.airline_fare_state(facts.filter(F.col("batch_id") == f"b{i}")) for i in range(4)]
+    whole = kpis.finish_fare_state(kpis.airline_fare_state(facts))
+    orders = [
+        kpis.merge_fare_state(*parts),
+        kpis.merge_fare_state(parts[3], parts[1], parts[0], parts[2]),
+        kpis.merge_fare_state(kpis.merge_fare_state(parts[0], parts[2]),
+                              kpis.merge_fare_state(parts[3], parts[1])),
+    ]
+    want = sorted(map(tuple, whole.collect()))
+    for merged in orders:
+        assert sorted(map(tuple, kpis.finish_fare_state(merged).collect())) == want
