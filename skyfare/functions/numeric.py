@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def mean_2dp(total: Column, count: Column) -> Column:
@@ -24,18 +22,41 @@ def avg_fare(col: str = "total_fare_bdt") -> Column:
     return mean_2dp(F.sum(col), F.count(col))
 
 
-@F.pandas_udf(T.DoubleType())
-def round_half_even_2(values: pd.Series) -> pd.Series:
-    """Round doubles to two places by their exact binary value, ties to even.
+def round_binary_half_even_2(v: Column) -> Column:
+    """Round a non-negative double to two places by its exact binary value,
+    ties to even, as Python's ``round(v, 2)`` does, inside the JVM.
 
-    Used on per-batch percentages only (one value per batch), where it must
-    agree with how the run summary has always been rounded.  Neither Spark's
-    ``round`` nor ``bround`` rounds the exact binary value of a double.
+    ``bround`` rounds the shortest decimal text of the double instead, which
+    differs only when that text is itself a midpoint such as ``2.675`` (whose
+    binary value is 2.67499999...).  For those values the sign of
+    ``1000 * v - m`` (m the midpoint in thousandths) is found exactly: the
+    product is split into a rounded part and its exact error (Dekker's
+    two-product with Veltkamp splitting), and the difference to ``m`` is
+    exact by Sterbenz's lemma.  All steps are plain double arithmetic.
     """
-    return values.map(lambda v: v if pd.isna(v) else round(float(v), 2))
+    text = v.cast("string")
+    midpoint = text.rlike(r"^[0-9]+\.[0-9]{2}5$")
+    m = F.regexp_replace(text, r"\.", "").try_cast("bigint").cast("double")
+    p = v * F.lit(1000.0)
+    c = F.lit(134217729.0) * v
+    hi = c - (c - v)
+    lo = v - hi
+    err = (hi * F.lit(1000.0) - p) + lo * F.lit(1000.0)
+    d = p - m
+    resolved = (
+        F.when(d > -err, (m + F.lit(5.0)) / F.lit(1000.0))
+        .when(d < -err, (m - F.lit(5.0)) / F.lit(1000.0))
+        .otherwise(F.bround(v, 2))
+    )
+    return F.when(midpoint, resolved).otherwise(F.bround(v, 2))
 
 
 def percent_2dp(part: Column, whole: Column) -> Column:
-    """part / whole * 100 as a double rounded to two places; 0 when whole is 0."""
+    """part / whole * 100 as a double rounded to two places; 0 when whole is 0.
+
+    The double is formed exactly as ``part / whole * 100`` and rounded by its
+    exact binary value with ties to even (see
+    :func:`round_binary_half_even_2`).
+    """
     raw = F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
-    return F.when(whole > 0, round_half_even_2(raw)).otherwise(F.lit(0.0))
+    return F.when(whole > 0, round_binary_half_even_2(raw)).otherwise(F.lit(0.0))

@@ -57,6 +57,12 @@ def test_percent_rounds_like_python(spark):
     pairs = [(9, 10), (90004, 100000), (90006, 100000), (97, 800), (1, 3), (2, 3), (0, 0),
              (1, 8), (267, 10000), (5, 400)]
     pairs += [(random.Random(i).randint(0, 5000), 5000) for i in range(200)]
+    pairs += [(p, w) for w in range(1, 400) for p in range(0, w + 1, 3)]
+    pairs += [(107, 4000), (2675, 100000), (1, 200), (3, 40), (12125, 100000)]
+    rnd = random.Random(2)
+    for _ in range(20000):
+        w = rnd.randint(1, 10 ** rnd.randint(1, 9))
+        pairs.append((rnd.randint(0, w), w))
     df = spark.createDataFrame(pairs, "part long, whole long")
     got = [r[0] for r in df.select(percent_2dp(F.col("part"), F.col("whole"))).collect()]
     want = [0.0 if w == 0 else round(p / w * 100, 2) for p, w in pairs]
