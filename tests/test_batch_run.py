@@ -189,3 +189,12 @@ def test_rerun_replaces_every_trace_of_the_old_load(spark, store):
     facts = store.read_facts(spark)
     assert [r[0] for r in facts.select("departure_year").distinct().collect()] == [2026]
     assert facts.count() == 3
+
+
+def test_published_kpis_are_queryable_with_sql(spark, store):
+    from skyfare.plans.kpi_refresh import register_kpi_views
+
+    run_fare_batches(spark, boundary_lines(spark), store, RUN_TS)
+    register_kpi_views(spark, store, prefix="t_")
+    top = spark.sql("SELECT route_name FROM t_kpi_top_routes ORDER BY booking_count DESC").first()
+    assert top[0] == "DAC to CXB"
