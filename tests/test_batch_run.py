@@ -198,3 +198,22 @@ def test_published_kpis_are_queryable_with_sql(spark, store):
     register_kpi_views(spark, store, prefix="t_")
     top = spark.sql("SELECT route_name FROM t_kpi_top_routes ORDER BY booking_count DESC").first()
     assert top[0] == "DAC to CXB"
+
+
+def test_restart_records_new_run_states(spark, store, sf001):
+    from skyfare.plans.run_jobs import read_run_log, restart_batches
+    from skyfare.sources.tables import named_table
+
+    runs = named_table(spark, sf001, "load_runs")
+    out = restart_batches(
+        spark, runs, named_table(spark, sf001, "fare_staging"),
+        named_table(spark, sf001, "fact_fares"), store, RUN_TS,
+    ).collect()
+    log = {r["batch_id"]: r for r in read_run_log(spark, store).collect()}
+    assert len(log) == runs.count()
+    old = {r["batch_id"]: r for r in runs.collect()}
+    for r in out:
+        assert log[r["batch_id"]]["state"] == ("success" if r["gate_passed"] else "failed")
+        assert log[r["batch_id"]]["try_number"] == old[r["batch_id"]]["try_number"] + 1
+    untouched = [b for b, r in old.items() if r["state"] not in ("failed", "running")]
+    assert all(log[b]["state"] == old[b]["state"] for b in untouched)
