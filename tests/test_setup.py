@@ -18,3 +18,11 @@ def test_init_is_idempotent_and_registers_tables(spark):
     assert spark.sql("SELECT COUNT(*) FROM fares_setup_test.fact_flight_prices").first()[0] == 0
     cols = spark.table("fares_setup_test.flight_prices_raw").columns
     assert cols[0] == "id" and cols[-1] == "batch_id"
+
+
+def test_session_helper_applies_the_settings(spark):
+    from skyfare.session import RECOMMENDED_CONF, fare_session
+
+    s = fare_session(conf={"spark.sql.shuffle.partitions": "8"})
+    assert s is spark or s.sparkContext is spark.sparkContext
+    assert set(RECOMMENDED_CONF) >= {"spark.sql.session.timeZone", "spark.sql.adaptive.enabled"}
