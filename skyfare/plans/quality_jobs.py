@@ -110,15 +110,14 @@ def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[FareStore, DataFrame]:
-    """Copy staging into a fresh store, then validate, quarantine and purge."""
+    """Validate the staged rows into a fresh store: quarantine the rejects and
+    keep the valid rows as the store's staging, batch by batch."""
     store = FareStore(new_work_dir(spark, label))
     staged = _staging(spark, tables_dir).withColumns({
         "is_valid": F.lit(True), "validation_message": F.lit(None).cast("string"),
     }).select(*VALIDATED_SCHEMA.fieldNames())
-    batch_df = staged.select("batch_id").distinct()
-    write_batches(staged, store.staging, replace_batches=batch_df, new_partitions=batch_df)
     summary = validate_batches(
-        spark, store.read_staging(spark), store, DEFAULT_RUN_TS, raise_on_gate=False
+        spark, staged, store, DEFAULT_RUN_TS, raise_on_gate=False, staged_in_store=False
     )
     return store, summary
 
