@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.schemas import FACT_COLUMNS, FACT_SCHEMA, PEAK_SEASONS
+from skyfare.schemas import FACT_SCHEMA, PEAK_SEASONS
 
 # The eleven staged fields the transform needs, with their fact names.
 TRANSFORM_FIELDS: list[tuple[str, str]] = [
