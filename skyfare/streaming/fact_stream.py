@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +34,16 @@ def start_fact_stream(
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         load_ts = dt.datetime.now(dt.timezone.utc)
         checked = verdict(batch).persist()
-        write_epoch(quarantine_rows(checked, load_ts), quarantine_root, epoch_id)
-        write_epoch(to_facts(checked.filter("is_valid"), load_ts), facts_root, epoch_id)
-        checked.unpersist()
+        outputs = [
+            (quarantine_rows(checked, load_ts), quarantine_root),
+            (to_facts(checked.filter("is_valid"), load_ts), facts_root),
+        ]
+        try:
+            # The two writes read the same persisted rows; run them together.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                list(pool.map(lambda o: write_epoch(o[0], o[1], epoch_id), outputs))
+        finally:
+            checked.unpersist()
 
     w = staging_stream(spark, staging_path, max_files).writeStream.foreachBatch(per_batch)
     w = w.option("checkpointLocation", checkpoint)
