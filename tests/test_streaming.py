@@ -64,3 +64,44 @@ def test_airline_and_hourly_streams_equal_batch_results(spark, sf001):
     want_h = j.groupBy(F.date_trunc("hour", "ingestion_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows"))
     assert hourly.exceptAll(want_h).count() == 0 and want_h.exceptAll(hourly).count() == 0
+
+
+def _fare_rows(spark, batch, days, id0):
+    import datetime as dt
+    from decimal import Decimal
+
+    names = STAGING_SCHEMA.fieldNames()
+    rows = []
+    for i, day in enumerate(days):
+        dep = dt.datetime(2025, 3, day, 10, 0)
+        vals = {
+            "id": id0 + i, "airline": "A", "source": "X", "destination": "Y",
+            "departure_date_time": dep, "arrival_date_time": dep + dt.timedelta(hours=1),
+            "duration_hrs": Decimal("1.00"), "stopovers": "Direct", "class": "Economy",
+            "base_fare_bdt": Decimal("100.00"), "tax_surcharge_bdt": Decimal(str(day)),
+            "total_fare_bdt": Decimal("100.00") + Decimal(str(day)), "seasonality": "Regular",
+            "days_before_departure": 3, "file_name": "f.csv", "source_row_number": i + 1,
+            "batch_id": batch,
+            "ingestion_timestamp": dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc),
+        }
+        rows.append(tuple(vals.get(n) for n in names))
+    return spark.createDataFrame(rows, STAGING_SCHEMA)
+
+
+def test_daily_fares_drop_rows_behind_the_watermark(spark):
+    from skyfare.streaming.kpi_stream import daily_fares, start_daily_fare_stream
+
+    store = FareStore(new_work_dir(spark, "daily-test"))
+    sink, ckpt = f"{store.root}/daily", f"{store.root}/_daily"
+    # Made-up staged fares: a first batch, then a batch with one very late day.
+    _land(store, _fare_rows(spark, "b1", [10, 10, 20], 1), ["b1"])
+    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt, watermark="2 days",
+                                  max_files=1))
+    _land(store, _fare_rows(spark, "b2", [5, 25, 26], 100), ["b2"])
+    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt, watermark="2 days",
+                                  max_files=1))
+    got = {r["departure_day"].day: (r["fares"], str(r["avg_total_fare_bdt"]))
+           for r in daily_fares(spark, sink).collect()}
+    assert 5 not in got
+    assert got[10] == (2, "110.00")
+    assert set(got) <= {10, 20, 25, 26}
