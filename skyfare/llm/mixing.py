@@ -62,32 +62,50 @@ def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     ).select("source", "source_size", "rank", "target")
 
 
-def _log_factorial(n: Column) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once and stands once in the plan."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _log_factorial(number: Column) -> Column:
     """Stirling's series; its error is below 0.001 from 1 on."""
-    series = n * F.log(n) - n + 0.5 * F.log(2 * math.pi * n) + 1 / (12 * n) - 1 / (360 * n * n * n)
-    return F.when(n < 1, 0.0).otherwise(series)
+    return _with(number, lambda n: F.when(n < 1, 0.0).otherwise(
+        n * F.log(n) - n + 0.5 * F.log(2 * math.pi * n) + 1 / (12 * n) - 1 / (360 * n * n * n)))
 
 
 def _hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column) -> Column:
-    """How many of ``marked`` among ``total`` items are drawn, by inverse distribution."""
-    other = total - marked
-    mean = drawn * marked / total
-    spread = 8 * F.sqrt(mean * (other / total) * (total - drawn) / F.greatest(total - 1, F.lit(1.0))) + 2
-    least = F.greatest(F.lit(0.0), drawn - other, F.floor(mean - spread).cast("double"))
-    most = F.least(drawn, marked, F.ceil(mean + spread).cast("double"))
+    """How many of ``marked`` among ``total`` items are drawn, by inverse distribution.
+
+    Eight standard deviations to either side of the mean are looked at.
+    """
+    zero = F.lit(0.0)
 
     def log_weight(x: Column) -> Column:
-        return -sum(map(_log_factorial, (x, marked - x, drawn - x, other - drawn + x)), F.lit(0.0))
+        return zero - _log_factorial(x) - _log_factorial(marked - x) - _log_factorial(drawn - x) - _log_factorial(
+            total - marked - drawn + x)
+
+    def pick(odds: Column) -> Column:
+        reach = chance * F.aggregate(odds, zero, lambda a, x: a + x)
+        return F.aggregate(
+            odds, F.struct(reach.alias("left"), zero.alias("n")),
+            lambda s, x: F.struct(
+                (s["left"] - x).alias("left"), (s["n"] + F.when(s["left"] > x, 1.0).otherwise(0.0)).alias("n")))["n"]
+
+    def draw(b: Column) -> Column:
+        counts = F.transform(F.sequence(b["least"].cast("bigint"), b["most"].cast("bigint")), lambda x: x.cast("double"))
+        odds = _with(log_weight(b["middle"]), lambda top: F.transform(counts, lambda x: F.exp(log_weight(x) - top)))
+        return F.least(b["least"] + _with(odds, pick), b["most"])
+
+    def bounds(m: Column) -> Column:
+        least = F.greatest(zero, drawn - (total - marked), F.floor(m["mean"] - m["spread"]).cast("double"))
+        most = F.least(drawn, marked, F.ceil(m["mean"] + m["spread"]).cast("double"))
+        return F.struct(least.alias("least"), most.alias("most"),
+                        F.greatest(least, F.least(most, F.floor(m["mean"]).cast("double"))).alias("middle"))
 
-    middle = F.greatest(least, F.least(most, F.floor(mean).cast("double")))
-    counts = F.sequence(least.cast("bigint"), most.cast("bigint"))
-    odds = F.transform(counts, lambda x: F.exp(log_weight(x.cast("double")) - log_weight(middle)))
-    reach = chance * F.aggregate(odds, F.lit(0.0), lambda a, x: a + x)
-    passed = F.aggregate(
-        odds, F.struct(reach.alias("left"), F.lit(0.0).alias("n")),
-        lambda s, x: F.struct(
-            (s["left"] - x).alias("left"), (s["n"] + F.when(s["left"] > x, 1.0).otherwise(0.0)).alias("n")))["n"]
-    return F.when((marked <= 0) | (drawn <= 0), 0.0).otherwise(F.least(least + passed, most))
+    mean = drawn * marked / total
+    spread = 8 * F.sqrt(mean * (1 - marked / total) * (total - drawn) / F.greatest(total - 1, F.lit(1.0))) + 2
+    moments = F.struct(mean.alias("mean"), spread.alias("spread"))
+    return F.when((marked <= 0) | (drawn <= 0), 0.0).otherwise(_with(_with(moments, bounds), draw))
 
 
 def _left_half(level: int, seed: int) -> Column:
@@ -96,9 +114,10 @@ def _left_half(level: int, seed: int) -> Column:
 
     def deal(state: Column, item: Column) -> Column:
         draw = F.xxhash64(F.lit(seed), F.lit(level), F.col("shard"), item["rank"])
-        n = _hypergeometric(state["total"], item["n"], state["drawn"], F.pmod(draw, F.lit(1 << 40)) / float(1 << 40))
-        return F.struct((state["total"] - item["n"]).alias("total"), (state["drawn"] - n).alias("drawn"),
-                        F.concat(state["left"], F.array(n)).alias("left"))
+        given = _hypergeometric(state["total"], item["n"], state["drawn"], F.pmod(draw, F.lit(1 << 40)) / float(1 << 40))
+        return _with(given, lambda n: F.struct(
+            (state["total"] - item["n"]).alias("total"), (state["drawn"] - n).alias("drawn"),
+            F.concat(state["left"], F.array(n)).alias("left")))
 
     start = F.struct(total.alias("total"), F.floor(total / 2).cast("double").alias("drawn"),
                      F.array().cast("array<double>").alias("left"))
