@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfare.llm.chat import render_conversations
 from skyfare.llm.common import corpus_table
+from skyfare.llm.embeddings import near_duplicate_vectors
+from skyfare.llm.licenses import find_licenses
 from skyfare.llm.mixing import plan_mix
 from skyfare.llm.packing import pack_documents
 from skyfare.llm.quality import quality_of
@@ -60,3 +63,23 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near-duplicates."""
     return near_duplicate_groups(corpus_table(spark, tables_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    found = find_licenses(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), F.col("first_phrase").alias("first_word"),
+        F.col("last_phrase").alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("license_labels", ",").alias("labels"), F.col("license_score").alias("score"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of near-duplicates of every embedding of the same label."""
+    return near_duplicate_vectors(corpus_table(spark, tables_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged conversations that no longer one continues, as training text."""
+    return render_conversations(corpus_table(spark, tables_dir, "conversations"))
