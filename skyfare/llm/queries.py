@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from skyfare.llm.chat import render_conversations
 from skyfare.llm.common import corpus_table
 from skyfare.llm.embeddings import near_duplicate_vectors
+from skyfare.llm.language import fit_languages, languages_of
 from skyfare.llm.licenses import find_licenses
 from skyfare.llm.mixing import plan_mix
 from skyfare.llm.packing import pack_documents
 from skyfare.llm.quality import quality_of
+from skyfare.llm.repeats import remove_repeats
 from skyfare.llm.secrets import BASE_PATTERNS, find_secrets
 from skyfare.llm.simhash import near_duplicate_groups
 
@@ -83,3 +85,18 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged conversations that no longer one continues, as training text."""
     return render_conversations(corpus_table(spark, tables_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the two thirds that are not held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_languages(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), languages_of(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.array_join("found.others", ",").alias("other_langs"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document repeats from earlier ones, and a checksum of the rest."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
