@@ -1,7 +1,7 @@
 """Removing passages that documents repeat from earlier documents.
 
 A window is any 50 consecutive bytes.  Each window is keyed by the smallest
-hash among its 16-byte strings, so equal windows have equal keys, and runs of
+hash among its 24-byte strings, so equal windows have equal keys, and runs of
 neighbouring windows with one key travel together as one segment.  Keys seen
 in two documents or more are found first; only their segments are exchanged
 and compared window by window, in the order of document ids.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyfare.llm.common import written
 
 WINDOW = 50
-_GRAM = 16
+_GRAM = 24
 _PRIME = np.uint64(0x100000001B3)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 FILTER_BITS = 28  # the filter of repeated keys has 2**28 bits, 32 MB, whatever the input
@@ -123,9 +123,25 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text a smaller id also has: ``copy`` and ``size``."""
+    marks = ["size", "a", "b"]
+    marked = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW)).select(
+        "doc_id", F.octet_length("text").cast("bigint").alias("size"),
+        F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    several = marked.groupBy(*marks).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return written(marked.join(several, marks).filter("doc_id > first").select(F.col("doc_id").alias("copy"), "size").distinct(), "copies")
+
+
 def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of bytes that a smaller id's text also has."""
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    """``doc_id``, ``start`` and ``end`` of bytes that a smaller id's text also has.
+
+    Copies of whole texts are found by two hashes and their size, and left out
+    of the search for passages.
+    """
+    every = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    copies = _copies(every)
+    texts = every.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
     repeated = texts.mapInArrow(_document_keys, "key bigint, doc_id bigint").groupBy("key").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key")
     table = docs.sparkSession.sparkContext.broadcast(_key_filter(repeated))
@@ -149,8 +165,9 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      pa.array(pieces, pa.binary())], ["key", "doc_id", "start", "piece"])
 
     rows = texts.mapInArrow(candidates, "key bigint, doc_id bigint, start bigint, piece binary")
-    return rows.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
+    passages = rows.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
         _repeated_windows, "doc_id bigint, start bigint, end bigint")
+    return passages.union(copies.select("copy", F.lit(0).cast("bigint"), "size"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
