@@ -29,9 +29,9 @@ _PIECES_ARROW = pa.schema([
 ])
 
 TOKEN_BYTES = 4  # little-endian unsigned 32-bit ids
-WAITING_PIECES = 4096  # pieces held back per task, so that the lengths on offer stay varied
-CACHED_WORDS = 800_000
-TEXTS_AT_ONCE = 2048
+WAITING_PIECES = 2048  # pieces held back per task, so that the lengths on offer stay varied
+CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 512
 
 
 class WordTokenizer:
@@ -235,5 +235,6 @@ def pack_documents(
         packer.pack(0)
         if packer.rows:
             yield rows()
+        pa.default_memory_pool().release_unused()  # the worker process serves later stages too
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string")).mapInArrow(packed, PIECES_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from skyfare.llm.common import SPACE_CHARS
 
+TEXTS_AT_ONCE = 1024
 SYMBOLS = "#*$%&|<>"
 
 # Characters that may close a finished line of prose.
@@ -153,9 +154,12 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
 
     @F.arrow_udf(QUALITY_SCHEMA)
     def judged(texts: pa.Array) -> pa.Array:
-        columns = zip(*(judge(x.as_py() or "", rules) for x in texts), strict=True)
-        return pa.StructArray.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
+        parts = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            columns = zip(*(judge(x.as_py() or "", rules) for x in texts.slice(at, TEXTS_AT_ONCE)), strict=True)
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return judged(text)
 
