@@ -157,7 +157,8 @@ def write_batches(
             r[0] for r in stored_parts.join(new_parts, list(parts), "left_anti")
             .select(batch_col).distinct().collect()
         ]
-    body = df.filter(~F.col(batch_col).isin(stale)) if stale else df
+    # Rows without a batch are never stale, and isin() alone would drop them.
+    body = df.filter(~F.coalesce(F.col(batch_col).isin(stale), F.lit(False))) if stale else df
     if sort_within:
         body = body.sortWithinPartitions(*parts, *sort_within)
     (
@@ -233,6 +234,7 @@ def named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from skyfare.schemas import DECLARED
 
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    require_input(spark, [path])
     schema = DECLARED.get(name)
     if schema is None:
         return spark.read.parquet(path)

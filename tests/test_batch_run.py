@@ -151,6 +151,38 @@ def test_gate_failure_quarantines_then_raises_every_time(spark, store):
         assert store.read_facts(spark).count() == 0
 
 
+def test_validating_again_keeps_verdict_and_quarantine(spark, store):
+    from skyfare.plans.ingest import ingest_lines
+    from skyfare.plans.validate import validate_batches
+
+    # Made-up upload where 10 of 11 rows lack a base fare.
+    rows = [HEADER, ",".join(BASE[c] for c in COLS)] + [",".join({**BASE, "base": ""}[c] for c in COLS)] * 10
+    ingest_lines(spark, spark.createDataFrame([("bad.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA), store, RUN_TS)
+    for _ in range(2):
+        with pytest.raises(QualityGateError) as err:
+            validate_batches(spark, store.read_staging(spark), store, RUN_TS)
+        assert err.value.failed == [("bad.csv", 90.91)]
+        assert (store.read_quarantine(spark).count(), store.read_staging(spark).count()) == (10, 1)
+
+
+def test_rerun_that_fails_the_gate_removes_the_old_facts(spark, store):
+    run_fare_batches(spark, boundary_lines(spark, "up/same.csv"), store, RUN_TS)
+    assert store.read_facts(spark).count() == 5
+    # Made-up corrected upload in which no row has a base fare.
+    rows = [HEADER] + [",".join({**BASE, "base": ""}[c] for c in COLS)] * 3
+    lines = spark.createDataFrame([("up/same.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA)
+    with pytest.raises(QualityGateError):
+        run_fare_batches(spark, lines, store, RUN_TS)
+    assert store.read_facts(spark).count() == 0
+
+
+def test_missing_table_folder_raises(spark, tmp_path):
+    from skyfare.sources.tables import InputMissingError, named_table
+
+    with pytest.raises(InputMissingError):
+        named_table(spark, str(tmp_path / "absent"), "fact_fares")
+
+
 def test_header_only_upload_writes_no_facts(spark, store):
     lines = spark.createDataFrame([("empty.csv", 1, HEADER)], CSV_LINES_SCHEMA)
     summary = run_fare_batches(spark, lines, store, RUN_TS)
