@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.llm.common import limit_arrow_batches
+
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"
@@ -210,6 +212,7 @@ def pack_documents(
     repeated id is packed like any other.  Every task packs what it reads, so
     nothing is shuffled, and a repeated task gives the same sequences.
     """
+    limit_arrow_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 

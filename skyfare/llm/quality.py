@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyfare.llm.common import SPACE_CHARS
+from skyfare.llm.common import SPACE_CHARS, limit_arrow_batches
 
 TEXTS_AT_ONCE = 1024
 SYMBOLS = "#*$%&|<>"
@@ -170,6 +170,7 @@ def clean_documents(docs: DataFrame, text: str = "text", rules: QualityRules = Q
     Columns and their order stay as they are.  Repeated rows are judged alike,
     and nulls in other columns have no influence.  An empty table stays empty.
     """
+    limit_arrow_batches(docs.sparkSession)
     verdict = "_quality" + "_" * max(map(len, docs.columns))  # longer than any column, so it clashes with none
     judged = docs.withColumn(verdict, quality_of(F.col(text), rules)).filter(F.col(f"{verdict}.kept"))
     return judged.withColumn(text, F.col(f"{verdict}.clean_text")).drop(verdict)

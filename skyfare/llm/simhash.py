@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.llm.common import written
+from skyfare.llm.common import limit_arrow_batches, written
 from skyfare.llm.components import connected_components
 
 MAX_BITS = 3
@@ -124,6 +124,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     row without an id belongs to its text's component and can't name one: it is
     null if no row in it has an id.
     """
+    limit_arrow_batches(docs.sparkSession)
     marked = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprint_of(F.col(text), shingle).alias("fingerprint")), "fingerprints")
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     variants = nodes.select(F.explode(_variants(F.col("fingerprint"))).alias("key"), "fingerprint")
