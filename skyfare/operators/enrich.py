@@ -68,12 +68,3 @@ def to_facts(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
         "ingestion_timestamp": ts.cast("timestamp"),
     })
     return x.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
-
-
-def fact_schema_rows() -> list[tuple[int, str, str]]:
-    """(position, column_name, Spark type name) of the fact table."""
-    return [
-        (i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(FACT_SCHEMA.fields)
-    ]
-
-

@@ -166,11 +166,6 @@ def verdict(df: DataFrame, rules: list[Rule] = FARE_RULES) -> DataFrame:
     )
 
 
-VERDICT_SCRATCH = [r.name for r in FARE_RULES] + [
-    "check_constraints", "rule_message", "constraint_message",
-]
-
-
 def batch_summary(checked: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Per batch: total_rows, valid_rows, invalid_count, invalid_pct, quarantined.
 
@@ -200,32 +195,25 @@ def gate(summary: DataFrame, threshold: float = DEFAULT_GATE_THRESHOLD) -> DataF
 class QualityGateError(RuntimeError):
     """Raised after quarantine when a batch's invalid share is above the gate.
 
-    ``failed`` lists up to the first 100 failing batches (by id) and
-    ``count`` is the number of failing batches.
+    ``batches`` is a DataFrame of all failing batches (``batch_id``,
+    ``invalid_pct``), ``count`` their number and ``failed`` the first ten.
     """
 
-    def __init__(self, failed: list[tuple[str, float]], threshold: float, count: int | None = None):
-        self.failed = failed
-        self.threshold = threshold
-        self.count = len(failed) if count is None else count
-        desc = ", ".join(f"{b}: {p}%" for b, p in failed[:10])
+    def __init__(self, batches: DataFrame, count: int, threshold: float):
+        self.batches, self.count, self.threshold = batches, count, threshold
+        self.failed = [tuple(r) for r in batches.orderBy("batch_id").take(10)]
+        desc = ", ".join(f"{b}: {p}%" for b, p in self.failed)
         super().__init__(
             f"{self.count} batch(es) above the {threshold}% invalid-row gate ({desc}); "
             "their quarantine is written and their facts are not loaded"
         )
 
 
-GATE_REPORT_LIMIT = 100
-
-
 def raise_gate_failures(summary: DataFrame, threshold: float) -> None:
     """Raise :class:`QualityGateError` when any batch of ``summary`` failed."""
-    failing = summary.filter(~F.col("gate_passed"))
-    first = [(r[0], r[1]) for r in failing.select("batch_id", "invalid_pct")
-             .orderBy("batch_id").limit(GATE_REPORT_LIMIT).collect()]
-    if first:
-        count = len(first) if len(first) < GATE_REPORT_LIMIT else failing.count()
-        raise QualityGateError(first, threshold, count)
+    failing = summary.filter(~F.col("gate_passed")).select("batch_id", "invalid_pct")
+    if count := failing.count():
+        raise QualityGateError(failing, count, threshold)
 
 
 def rule_hits(checked: DataFrame, batch_col: str = "batch_id",

@@ -18,7 +18,7 @@ from skyfare.plans.defaults import DEFAULT_BATCH_ID, DEFAULT_RUN_TS
 from skyfare.plans.ingest import allocate_ids, file_batches, ingest_lines, typed_records
 from skyfare.plans.store import FareStore
 from skyfare.schemas import FARE_COLUMNS
-from skyfare.sources.csv_lines import CsvHeaderError, fare_text_records, header_fields
+from skyfare.sources.csv_lines import CsvHeaderError, fare_text_records, file_record_counts, header_fields
 from skyfare.sources.tables import named_table, new_work_dir, require_input
 
 
@@ -62,8 +62,7 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: its path, the base name records are tagged with, and records."""
-    recs = fare_text_records(_lines(spark, tables_dir), columns=["airline"])
-    return recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("records")).select(
+    return file_record_counts(_lines(spark, tables_dir)).select(
         "file_path", base_name("file_path").alias("file_name"), "records"
     )
 

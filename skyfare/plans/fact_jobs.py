@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.operators.enrich import (
-    date_parts, fact_schema_rows, peak_season, project_rename as project_fields,
+    date_parts, peak_season, project_rename as project_fields,
     recomputed_total, to_facts,
 )
 from skyfare.operators.quality import verdict
@@ -63,11 +63,13 @@ def batch_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact table's columns, in order, as the transform produces them."""
-    facts = to_facts(valid_staged(spark, tables_dir), DEFAULT_RUN_TS)
-    produced = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(facts.schema.fields)]
-    assert [r[1:] for r in produced] == [r[1:] for r in fact_schema_rows()]
-    return spark.createDataFrame(produced, "position int, column_name string, data_type string")
+    """The columns of the facts as written, in order."""
+    path = new_work_dir(spark, "fact-columns")
+    to_facts(valid_staged(spark, tables_dir), DEFAULT_RUN_TS).write.parquet(path)
+    stored = spark.read.parquet(path).schema.fields
+    return spark.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(stored, 1)],
+        "position int, column_name string, data_type string")
 
 
 def _new_facts_store(spark: SparkSession, tables_dir: str, label: str) -> FareStore:

@@ -164,17 +164,6 @@ CSV_LINES_SCHEMA = _fields([
     ("line", T.StringType()),
 ])
 
-# Key columns of each stored table.
-KEYS: dict[str, list[str]] = {
-    "fare_staging": ["id"],
-    "quarantine": ["id"],
-    "fact_fares": ["flight_price_id"],
-    "kpi_avg_fare_by_airline": ["airline"],
-    "kpi_seasonal_variation": ["seasonality", "is_peak_season"],
-    "kpi_booking_count_by_airline": ["airline"],
-    "kpi_top_routes": ["source_iata", "destination_iata"],
-}
-
 # Declared schemas of the tables a fare deployment exchanges with others.
 DECLARED: dict[str, T.StructType] = {
     "fare_csv_lines": CSV_LINES_SCHEMA,

@@ -74,7 +74,7 @@ def hourly_load_quality_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def watermarked_daily_fares_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean fare per departure day, for the days the watermark has closed."""
+    """Mean fare per departure day, without late loads, and whether the day is closed."""
     store = land_staging(spark, tables_dir, "daily-stream")
     sink = f"{store.root}/stream_daily"
     q = start_daily_fare_stream(

@@ -1,5 +1,5 @@
 """Streaming aggregates: airline fare KPIs, hourly load quality and daily
-fares behind a watermark."""
+fares without late loads."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.functions.numeric import mean_2dp
 from skyfare.functions.timeutil import wall_clock_as_utc
-from skyfare.operators.enrich import to_facts
+from skyfare.operators.enrich import recomputed_total, to_facts
 from skyfare.operators.kpis import finish_fare_state, merge_fare_state
 from skyfare.operators.quality import verdict
-from skyfare.streaming.common import read_epochs, read_latest_epoch, staging_stream, write_epoch
+from skyfare.streaming.common import read_latest_epoch, staging_stream, write_epoch
 
 AIRLINE_STATE_SCHEMA = T.StructType([
     T.StructField("airline", T.StringType()),
@@ -29,8 +29,9 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("departure_day", T.TimestampType()),
     T.StructField("fares", T.LongType()),
     T.StructField("fare_sum", T.DecimalType(22, 2)),
-    T.StructField("avg_total_fare_bdt", T.DecimalType(12, 2)),
+    T.StructField("latest_load", T.TimestampType()),
 ])
+CLOSING_DELAY = "2 days"
 
 
 def _start(df: DataFrame, mode: str, sink_root: str, checkpoint: str,
@@ -92,29 +93,32 @@ def hourly_quality(spark: SparkSession, sink_root: str) -> DataFrame:
 
 def start_daily_fare_stream(
     spark: SparkSession, staging_path: str, sink_root: str, checkpoint: str,
-    watermark: str = "2 days", max_files: int = 1, available_now: bool = True,
+    delay: str = CLOSING_DELAY, max_files: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    """Mean fare per departure day, emitted once the watermark closes the day.
+    """Running fare total per departure day, without fares loaded too late.
 
-    Event time is the departure (wall clock read as UTC).  Rows for a day
-    the watermark has already closed are dropped; state keeps only open days.
+    A fare is late when it was loaded more than ``delay`` after its departure
+    day began (wall clock read as UTC).  That depends on the row alone, so the
+    totals are the same however the files fall into micro-batches.  State holds
+    one entry per departure day.
     """
-    facts = to_facts(verdict(staging_stream(spark, staging_path, max_files)).filter("is_valid"),
-                     F.current_timestamp()).withColumn(
-        "departure_ts", wall_clock_as_utc(spark, F.col("departure_date"))
-    )
-    daily = facts.withWatermark("departure_ts", watermark).groupBy(
-        F.window("departure_ts", "1 day")
-    ).agg(
-        F.count(F.lit(1)).alias("fares"),
-        F.sum("total_fare_bdt").cast("decimal(22,2)").alias("fare_sum"),
-    ).select(
-        F.col("window.start").alias("departure_day"), "fares", "fare_sum",
-        mean_2dp(F.col("fare_sum"), F.col("fares")).alias("avg_total_fare_bdt"),
+    loaded = F.col("ingestion_timestamp")
+    valid = verdict(staging_stream(spark, staging_path, max_files)).filter("is_valid")
+    day = wall_clock_as_utc(spark, F.to_date("departure_date_time"))
+    in_time = ~F.coalesce(loaded > day + F.expr(f"INTERVAL {delay}"), F.lit(False))
+    daily = valid.groupBy(day.alias("departure_day")).agg(
+        F.count_if(in_time).alias("fares"),
+        F.sum(F.when(in_time, recomputed_total())).cast("decimal(22,2)").alias("fare_sum"),
+        F.max(loaded).alias("latest_load"),
     )
-    return _start(daily, "append", sink_root, checkpoint, available_now)
-
+    return _start(daily, "complete", sink_root, checkpoint, available_now)
 
-def daily_fares(spark: SparkSession, sink_root: str) -> DataFrame:
-    return read_epochs(spark, sink_root, DAILY_SCHEMA).drop("micro_batch")
 
+def daily_fares(spark: SparkSession, sink_root: str, delay: str = CLOSING_DELAY) -> DataFrame:
+    """Fares of each departure day; ``closed`` once later loads can't add to it."""
+    days = read_latest_epoch(spark, sink_root, DAILY_SCHEMA)
+    latest = days.agg(F.max("latest_load")).first()[0]
+    closed = F.col("departure_day") + F.expr(f"INTERVAL {delay}") < F.lit(latest).cast("timestamp")
+    return days.filter("fares > 0").select(
+        "departure_day", "fares", "fare_sum", mean_2dp(F.col("fare_sum"), F.col("fares")).alias("avg_total_fare_bdt"),
+        F.coalesce(closed, F.lit(False)).alias("closed"))

@@ -186,10 +186,19 @@ def test_missing_table_folder_raises(spark, tmp_path):
 def test_header_only_upload_writes_no_facts(spark, store):
     lines = spark.createDataFrame([("empty.csv", 1, HEADER)], CSV_LINES_SCHEMA)
     summary = run_fare_batches(spark, lines, store, RUN_TS)
-    assert summary.count() == 0
+    assert [tuple(r) for r in summary.collect()] == [("empty.csv", 0, 0, 0, 0.0, False, True)]
     assert store.read_facts(spark).count() == 0
 
 
+def test_header_only_rerun_replaces_the_old_upload(spark, store):
+    run_fare_batches(spark, boundary_lines(spark, "up/same.csv"), store, RUN_TS)
+    lines = spark.createDataFrame([("up/same.csv", 1, HEADER)], CSV_LINES_SCHEMA)
+    summary = run_fare_batches(spark, lines, store, RUN_TS)
+    assert [r.total_rows for r in summary.collect()] == [0]
+    for table in (store.read_staging(spark), store.read_quarantine(spark), store.read_facts(spark)):
+        assert table.count() == 0
+
+
 def test_constraint_violations_can_abort_the_load(spark, store):
     from skyfare.plans.ingest import ingest_lines
     from skyfare.plans.validate import ConstraintViolationError, validate_batches

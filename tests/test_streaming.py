@@ -66,7 +66,7 @@ def test_airline_and_hourly_streams_equal_batch_results(spark, sf001):
     assert hourly.exceptAll(want_h).count() == 0 and want_h.exceptAll(hourly).count() == 0
 
 
-def _fare_rows(spark, batch, days, id0):
+def _fare_rows(spark, batch, days, id0, loaded=1):
     import datetime as dt
     from decimal import Decimal
 
@@ -82,26 +82,36 @@ def _fare_rows(spark, batch, days, id0):
             "total_fare_bdt": Decimal("100.00") + Decimal(str(day)), "seasonality": "Regular",
             "days_before_departure": 3, "file_name": "f.csv", "source_row_number": i + 1,
             "batch_id": batch,
-            "ingestion_timestamp": dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc),
+            "ingestion_timestamp": dt.datetime(2025, 3, loaded, tzinfo=dt.timezone.utc),
         }
         rows.append(tuple(vals.get(n) for n in names))
     return spark.createDataFrame(rows, STAGING_SCHEMA)
 
 
-def test_daily_fares_drop_rows_behind_the_watermark(spark):
+def test_daily_fares_leave_out_late_loads(spark):
     from skyfare.streaming.kpi_stream import daily_fares, start_daily_fare_stream
 
     store = FareStore(new_work_dir(spark, "daily-test"))
     sink, ckpt = f"{store.root}/daily", f"{store.root}/_daily"
-    # Made-up staged fares: a first batch, then a batch with one very late day.
+    # Made-up staged fares: a first batch, then one loaded on the 13th with two late days.
     _land(store, _fare_rows(spark, "b1", [10, 10, 20], 1), ["b1"])
-    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt, watermark="2 days",
-                                  max_files=1))
-    _land(store, _fare_rows(spark, "b2", [5, 25, 26], 100), ["b2"])
-    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt, watermark="2 days",
-                                  max_files=1))
-    got = {r["departure_day"].day: (r["fares"], str(r["avg_total_fare_bdt"]))
+    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt))
+    _land(store, _fare_rows(spark, "b2", [5, 10, 11, 25], 100, loaded=13), ["b2"])
+    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt))
+    got = {r["departure_day"].day: (r["fares"], str(r["avg_total_fare_bdt"]), r["closed"])
            for r in daily_fares(spark, sink).collect()}
-    assert 5 not in got
-    assert got[10] == (2, "110.00")
-    assert set(got) <= {10, 20, 25, 26}
+    assert got == {10: (2, "110.00", True), 11: (1, "111.00", False), 20: (1, "120.00", False), 25: (1, "125.00", False)}
+
+
+def test_daily_fares_do_not_depend_on_the_trigger_size(spark, sf001):
+    from skyfare.streaming.kpi_stream import daily_fares, start_daily_fare_stream
+
+    store = FareStore(new_work_dir(spark, "daily-test"))
+    staged = named_table(spark, sf001, "fare_staging").select(*COLS)
+    write_batches(staged, store.staging)
+    found = []
+    for files in (1, 16):
+        sink = f"{store.root}/daily{files}"
+        drain(start_daily_fare_stream(spark, store.staging, sink, f"{store.root}/_c{files}", max_files=files))
+        found.append(sorted(daily_fares(spark, sink).collect()))
+    assert found[0] == found[1] and found[0]
