@@ -126,15 +126,17 @@ def late_departures(staged: DataFrame, days: int = LATE_DEPARTURE_DAYS) -> DataF
     upload arrived.
 
     The load time is the batch's earliest ``ingestion_timestamp`` read as a
-    UTC wall clock.  One join of the rows with a one-row-per-batch table.
+    UTC wall clock.  Rows are counted by batch and departure time before they
+    meet the one-row-per-batch table of load times.
     """
     loaded = utc_wall_clock(staged.sparkSession, F.col("ingestion_timestamp"))
     loads = staged.groupBy("batch_id").agg(F.min(loaded).alias("loaded_at"))
-    j = staged.select("batch_id", "departure_date_time").join(loads, "batch_id")
+    times = staged.groupBy("batch_id", "departure_date_time").agg(F.count(F.lit(1)).alias("n"))
+    j = times.join(loads, "batch_id")
     late = F.col("departure_date_time") < F.col("loaded_at") - F.make_dt_interval(F.lit(days))
     return j.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.sum("n").alias("rows"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"),
         F.min(F.when(late, F.col("departure_date_time"))).alias("earliest_late_departure"),
         F.first("loaded_at").alias("loaded_at"),
     )

@@ -115,7 +115,7 @@ def incremental_kpi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = f"{new_work_dir(spark, 'kpi-state')}/airline_fare_state"
     base = kpis.airline_fare_state(_facts(spark, tables_dir))
-    publish_snapshot({"state": base}, root, DEFAULT_RUN_TS)
+    publish_snapshot({"state": base}, root, DEFAULT_RUN_TS, single_file=False)
     new = to_facts(valid_staged(spark, tables_dir), DEFAULT_RUN_TS)
     deltas = new.groupBy("batch_id", "airline").agg(
         F.sum("total_fare_bdt").cast("decimal(22,2)").alias("fare_sum"),
@@ -123,7 +123,7 @@ def incremental_kpi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).drop("batch_id")
     stored = read_snapshot(spark, root, "state", base.schema)
     merged = kpis.merge_fare_state(stored, deltas)
-    publish_snapshot({"state": merged}, root, DEFAULT_RUN_TS)
+    publish_snapshot({"state": merged}, root, DEFAULT_RUN_TS, single_file=False)
     return kpis.finish_fare_state(read_snapshot(spark, root, "state", base.schema)).select(
         "airline", "fare_sum", "record_count", "avg_total_fare_bdt"
     )

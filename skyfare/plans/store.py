@@ -14,9 +14,14 @@ from skyfare.sources.tables import read_table
 
 @dataclass(frozen=True)
 class FareStore:
-    """Table locations of one deployment of the fare job."""
+    """Table locations of one deployment of the fare job.
+
+    ``database``, when given, has the tables in the session catalog; every
+    batch run leaves them showing what it loaded.
+    """
 
     root: str
+    database: str | None = None
 
     @property
     def staging(self) -> str:

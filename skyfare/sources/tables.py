@@ -143,7 +143,9 @@ def write_batches(
     values ``df`` covers, which saves a pass over ``df``.  Batches whose new
     rows cover all their stored sub-partitions go through one
     dynamic-overwrite job; only the rare rest (their ids are the only values
-    collected) are overwritten directory by directory.
+    collected) are overwritten directory by directory.  Rows are rebalanced by
+    partition first: Spark splits large ones over several tasks and gathers
+    small ones, so that neither one task nor many tiny files result.
     """
     spark = df.sparkSession
     parts = (batch_col, *sub_partitions)
@@ -159,6 +161,7 @@ def write_batches(
         ]
     # Rows without a batch are never stale, and isin() alone would drop them.
     body = df.filter(~F.coalesce(F.col(batch_col).isin(stale), F.lit(False))) if stale else df
+    body = body.hint("rebalance", *parts)
     if sort_within:
         body = body.sortWithinPartitions(*parts, *sort_within)
     (
@@ -168,7 +171,7 @@ def write_batches(
         .parquet(root)
     )
     for b in stale:
-        one = df.filter(F.col(batch_col) == b).drop(batch_col)
+        one = df.filter(F.col(batch_col) == b).drop(batch_col).hint("rebalance", *sub_partitions)
         if sort_within:
             one = one.sortWithinPartitions(*sub_partitions, *sort_within)
         w = one.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -6,13 +6,27 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.quality import verdict
 from skyfare.plans.validate import quarantine_rows
 from skyfare.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
-from skyfare.streaming.common import read_epochs, staging_stream, write_epoch
+from skyfare.streaming.common import EPOCH_COLUMN, read_epochs, staging_stream, write_epoch
+
+
+def _unseen(batch: DataFrame, facts_root: str, quarantine_root: str, epoch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose id no earlier micro-batch has handled.
+
+    The stored ids are first reduced to those of the micro-batch, so that only
+    its few rows are exchanged, never the whole fact table.
+    """
+    spark, ids = batch.sparkSession, batch.select("id")
+    earlier = F.col(EPOCH_COLUMN) < epoch_id
+    facts = read_epochs(spark, facts_root, FACT_SCHEMA).filter(earlier).select(F.col("flight_price_id").alias("id"))
+    rejects = read_epochs(spark, quarantine_root, QUARANTINE_SCHEMA).filter(earlier).select("id")
+    return batch.join(facts.union(rejects).join(ids, "id", "left_semi"), "id", "left_anti").select(*batch.columns)
 
 
 def start_fact_stream(
@@ -28,12 +42,14 @@ def start_fact_stream(
 
     Each micro-batch's facts carry that micro-batch's own load time.  Output
     folders are keyed by micro-batch id, so a replay after a crash rewrites
-    exactly what the failed attempt may have left.
+    exactly what the failed attempt may have left.  Each staged id is loaded
+    once, also when validation has rewritten the staging files in between; a
+    corrected upload, which reuses its ids, needs the batch job.
     """
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         load_ts = dt.datetime.now(dt.timezone.utc)
-        checked = verdict(batch).persist()
+        checked = verdict(_unseen(batch, facts_root, quarantine_root, epoch_id)).persist()
         outputs = [
             (quarantine_rows(checked, load_ts), quarantine_root),
             (to_facts(checked.filter("is_valid"), load_ts), facts_root),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyfare.operators.quality import QualityGateError
 from skyfare.plans.batch_run import run_fare_batches
 from skyfare.plans.kpi_refresh import KPI_TABLES
+from skyfare.plans.setup import init_analytics_tables, init_staging_tables
 from skyfare.plans.store import FareStore
 from skyfare.schemas import CSV_LINES_SCHEMA
 from skyfare.sources.tables import new_work_dir, read_snapshot
@@ -107,6 +108,18 @@ def test_boundary_upload(spark, store):
     assert q.count() + store.read_staging(spark).count() == 15
 
 
+def test_sql_tables_show_what_each_run_loaded(spark):
+    store = FareStore(new_work_dir(spark, "test"), database="fares_loaded_test")
+    init_staging_tables(spark, store)
+    init_analytics_tables(spark, store)
+    for name in ("uploads/007", "uploads/8"):
+        run_fare_batches(spark, boundary_lines(spark, name), store, RUN_TS)
+    tables = ("flight_prices_raw", "flight_prices_quarantine", "fact_flight_prices", "kpi_avg_fare_by_airline")
+    assert [spark.table(f"fares_loaded_test.{t}").count() for t in tables] == [10, 20, 10, 2]
+    assert spark.table("fares_loaded_test.fact_flight_prices").filter("batch_id = '007'").count() == 5
+    assert spark.table("fares_loaded_test.kpi_avg_fare_by_airline").agg(F.sum("record_count")).first()[0] == 10
+
+
 def test_column_order_is_free(spark, store):
     run_fare_batches(spark, boundary_lines(spark, shuffle=True), store, RUN_TS)
     assert store.read_facts(spark).agg(F.sum("total_fare_bdt")).first()[0] == Decimal("5600.01")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from skyfare.plans.kpi_refresh import KPI_TABLES
 from skyfare.plans.setup import init_analytics_tables, init_staging_tables
 from skyfare.plans.store import FareStore
 from skyfare.sources.tables import new_work_dir
 
 
 def test_init_is_idempotent_and_registers_tables(spark):
-    store = FareStore(new_work_dir(spark, "setup"))
-    assert init_staging_tables(spark, store, database="fares_setup_test") == [
-        "flight_prices_raw", "flight_prices_quarantine"]
-    assert init_analytics_tables(spark, store, database="fares_setup_test") == [
-        "fact_flight_prices"]
-    assert init_staging_tables(spark, store) == []
+    store = FareStore(new_work_dir(spark, "setup"), database="fares_setup_test")
+    assert init_staging_tables(spark, store) == ["flight_prices_raw", "flight_prices_quarantine"]
+    assert init_analytics_tables(spark, store) == ["fact_flight_prices", *KPI_TABLES]
+    assert init_staging_tables(spark, store) == init_analytics_tables(spark, store) == []
     assert store.read_staging(spark).count() == 0
-    assert spark.sql("SELECT COUNT(*) FROM fares_setup_test.fact_flight_prices").first()[0] == 0
+    assert spark.table("fares_setup_test.fact_flight_prices").count() == 0
+    assert spark.table("fares_setup_test.kpi_top_routes").count() == 0
     cols = spark.table("fares_setup_test.flight_prices_raw").columns
     assert cols[0] == "id" and cols[-1] == "batch_id"
 

@@ -37,13 +37,15 @@ def test_fact_stream_survives_restart(spark, sf001):
     # Restart from the saved progress after the remaining batches land.
     _land(store, staged, batches[1:])
     drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
-    # A third start finds nothing new.
+    # Validation rewrites staging: the new files hold rows that are loaded already.
+    _land(store, store.read_staging(spark).checkpoint(), batches)
     drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
     got = streamed_facts(spark, facts_root).drop("ingestion_timestamp")
     want = to_facts(verdict(staged).filter("is_valid"), F.current_timestamp()).drop(
         "ingestion_timestamp")
     assert 0 < first < got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    staged.unpersist()  # other tests read the plans of uncached tables
 
 
 def test_airline_and_hourly_streams_equal_batch_results(spark, sf001):
