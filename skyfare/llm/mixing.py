@@ -2,7 +2,7 @@
 
 Each source's documents fall into blocks by hash.  A source's quota is a
 number of block draws: whole passes over its blocks in a fresh permuted order
-each, the last draw in part.  A splitting tree deals the quotas out: every
+each; of the last block drawn, whole documents in hash order.  A splitting tree deals the quotas out: every
 node halves its draws by a multivariate hypergeometric draw, down to one leaf
 per output shard, so each shard is a fair sample of the mix with exact totals.
 A shard then takes the next blocks of each source's permuted order and
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from skyfare.llm.common import WORD_PATTERN, written
 
-# A cut between words: behind a word's last character, before white space.
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+_SLOT_BITS = 16  # a block drawn in part ends between two of its 2**16 slots
 
 
 @dataclass(frozen=True)
@@ -144,6 +143,24 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select("shard", F.inline("counts")).select("rank", "shard", F.col("n").cast("bigint").alias("draws"))
 
 
+def _last_slots(sized: DataFrame, drawn: DataFrame) -> DataFrame:
+    """For each source with a block drawn in part, the slot before which the draw ends.
+
+    The end nearest to the words ``wanted``, but behind a source's first
+    document, so that no source with a target is left out.  Orders at most
+    2**16 short rows per source.
+    """
+    partial = drawn.filter("wanted < words").select("source", "block", "rank", "wanted", (F.col("before") == 0).alias("opens"))
+    slots = (
+        sized.select("_source", "_block", "_slot", "size")
+        .join(partial, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_block") == F.col("block")))
+        .groupBy("rank", "wanted", "opens", "_slot").agg(F.sum("size").alias("words"))
+    )
+    before = F.sum("words").over(Window.partitionBy("rank").orderBy("_slot")) - F.col("words")
+    fits = (F.col("before") + F.col("words") / 2 <= F.col("wanted")) | F.col("opens") & (F.col("before") == 0)
+    return slots.withColumn("before", before).filter(fits).groupBy("rank").agg((F.max("_slot") + 1).alias("end"))
+
+
 def plan_mix(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
     settings: MixSettings = MixSettings(),
@@ -152,8 +169,9 @@ def plan_mix(
 
     Adds ``size`` (words), ``source_size``, ``target`` (words wanted of its
     source) and ``draws``: an array of (``shard``, ``pass``, ``words``), one
-    entry each time the document is taken, with fewer words than ``size`` where
-    a draw is partial.  Columns of these names are replaced.
+    entry each time the document is taken.  Documents are taken whole, so a
+    source misses its target by up to half a document, or exceeds it by its
+    only one.  Columns of these names are replaced.
 
     Null texts have size 0 and are drawn like others; null sources form one
     source; repeated rows are taken alike.  A source without words has target
@@ -163,7 +181,10 @@ def plan_mix(
         "size": F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint"),
         "_source": F.col(source).cast("string"),
         "_key": F.xxhash64(F.lit(settings.seed), F.col(doc_id), F.col(text)),
-    }).withColumn("_block", F.pmod("_key", F.lit(settings.blocks_per_source)))
+    }).withColumns({
+        "_block": F.pmod("_key", F.lit(settings.blocks_per_source)),
+        "_slot": F.shiftrightunsigned("_key", 64 - _SLOT_BITS),
+    })
     blocks = written(
         sized.groupBy(F.col("_source").alias("source"), F.col("_block").alias("block")).agg(F.sum("size").alias("words")), "blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), settings)
@@ -176,7 +197,7 @@ def plan_mix(
     drawn = written(
         passes.filter((F.col("words") > 0) & (F.col("before") < F.round("target")))
         .withColumns({
-            "share": F.least(F.lit(1.0), (F.col("target") - F.col("before")) / F.col("words")),
+            "wanted": F.least(F.col("words"), F.col("target") - F.col("before")),
             "draw": F.row_number().over(order) - 1,
         }), "draws")
     words = blocks.agg(F.sum("words")).first()[0] or 0
@@ -185,23 +206,21 @@ def plan_mix(
     upto = F.sum("draws").over(Window.partitionBy("rank").orderBy("shard"))
     ranges = shards.withColumn("upto", upto).filter("draws > 0").select(
         "rank", "shard", F.explode(F.sequence(F.col("upto") - F.col("draws"), F.col("upto") - 1)).alias("draw"))
-    taken = drawn.join(ranges, ["rank", "draw"]).groupBy("rank", "block").agg(
-        F.sort_array(F.collect_list(F.struct("pass", "shard", "share"))).alias("draws"))
+    end = F.when(F.col("wanted") < F.col("words"), F.coalesce("end", F.lit(0))).otherwise(1 << _SLOT_BITS)
+    taken = drawn.join(ranges, ["rank", "draw"]).join(_last_slots(sized, drawn), "rank", "left").groupBy("rank", "block").agg(
+        F.sort_array(F.collect_list(F.struct("pass", "shard", end.alias("end")))).alias("draws"))
     plan = written(
         blocks.join(targets, blocks["source"].eqNullSafe(targets["source"])).drop(targets["source"])
         .join(taken, ["rank", "block"], "left")
         .select(F.col("source").alias("_plan_source"), F.col("block").alias("_plan_block"), "source_size", "target",
                 F.col("draws").alias("_draws")), "mix")
-    chance = F.pmod("_key", F.lit(1 << 20)) / float(1 << 20)  # rounds partial draws fairly
     return (
         sized.drop("source_size", "target", "draws")
         .join(plan, F.col("_source").eqNullSafe(F.col("_plan_source")) & (F.col("_block") == F.col("_plan_block")))
         .withColumn("draws", F.transform(
-            F.coalesce("_draws", F.array().cast(plan.schema["_draws"].dataType)),
-            lambda d: F.struct(
-                d["shard"].alias("shard"), d["pass"].alias("pass"),
-                F.least(F.col("size"), F.floor(d["share"] * F.col("size") + F.when(d["share"] < 1, chance).otherwise(0.0))).alias("words"))))
-        .drop("_source", "_key", "_block", "_plan_source", "_plan_block", "_draws")
+            F.filter(F.coalesce("_draws", F.array().cast(plan.schema["_draws"].dataType)), lambda d: F.col("_slot") < d["end"]),
+            lambda d: F.struct(d["shard"].alias("shard"), d["pass"].alias("pass"), F.col("size").alias("words"))))
+        .drop("_source", "_key", "_block", "_slot", "_plan_source", "_plan_block", "_draws")
     )
 
 
@@ -211,18 +230,15 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself: a row for each time a document is taken, shard by shard.
 
-    Has the columns of ``docs``.  Documents taken in part keep their first
-    words.  See :func:`plan_mix` for nulls, repeated rows and empty sources.
+    Has the columns of ``docs``, with every text whole.  See :func:`plan_mix`
+    for nulls, repeated rows and empty sources.
     """
     named = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc_id"),
                         F.col(text).alias("text"), F.col(source).alias("source"))
     taken = plan_mix(named, settings=settings).withColumn("taken", F.explode("draws"))
-    first_words = F.array_join(F.slice(F.split("text", _WORD_END), 1, F.col("taken.words").cast("int")), "")
-    cut = F.when(F.col("taken.words") < F.col("size"), first_words).otherwise(F.col("text"))
     return (
-        taken.filter((F.col("taken.words") > 0) | (F.col("size") == 0))
-        .withColumns({"cut": cut, "shard": F.col("taken.shard"),
-                      "place": F.xxhash64(F.lit(settings.seed), "taken.pass", "doc_id", "text")})
+        taken.withColumns({"shard": F.col("taken.shard"),
+                           "place": F.xxhash64(F.lit(settings.seed), "taken.pass", "doc_id", "text")})
         .repartition("shard").sortWithinPartitions("shard", "place")
-        .select(*(F.col("cut").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+        .select(*(F.col("row")[c].alias(c) for c in docs.columns))
     )
