@@ -4,7 +4,9 @@ A window is any 50 consecutive bytes.  Each window is keyed by the smallest
 hash among its 24-byte strings, so equal windows have equal keys, and runs of
 neighbouring windows with one key travel together as one segment.  Keys seen
 in two documents or more are found first; only their segments are exchanged
-and compared window by window, in the order of document ids.
+and compared window by window, in the order of document ids.  Keys of very
+many documents are not gathered: their segments and windows are spread by
+content.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.llm.common import written
+from skyfare.llm.common import limit_arrow_batches, written
 
 WINDOW = 50
 _GRAM = 24
 _PRIME = np.uint64(0x100000001B3)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 FILTER_BITS = 28  # the filter of repeated keys has 2**28 bits, 32 MB, whatever the input
+CROWD = 1 << 15  # documents with one key from which on no single task gathers it
+_SEGMENT = "key bigint, doc_id bigint, start bigint, piece binary"
 
 
 def _rolling(data: np.ndarray, length: int) -> np.ndarray:
@@ -68,14 +72,30 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 def _document_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, keys = [], []
-        for doc_id, data in _documents(batch):
-            found = np.unique(segments(data)[1])
-            keys.append(found)
-            ids.append(np.full(len(found), doc_id, np.int64))
+        keys = [np.unique(segments(data)[1]) for _, data in _documents(batch)]
         if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], ["key"])
+
+
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window of a batch of segments: its row, its place in the segment and its hash."""
+    keys = batch.column(0).to_numpy()
+    sizes = np.array([len(x.as_buffer()) for x in batch.column(3)])
+    data = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8)
+    counts = sizes - WINDOW + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    with np.errstate(over="ignore"):
+        return row, inside, _rolling(data, WINDOW)[(np.cumsum(sizes) - sizes)[row] + inside] ^ (keys.view(np.uint64)[row] * _PRIME)
+
+
+def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            row, inside, found = _windows(batch)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
+                [pa.array(found.view(np.int64)), pa.array(batch.column(1).to_numpy()[row]), pa.array(batch.column(2).to_numpy()[row] + inside)],
+                ["window", "doc_id", "start"])
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,13 +109,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         if not batch.num_rows:
             continue
         keys, ids, starts = (batch.column(i).to_numpy() for i in range(3))
-        sizes = np.array([len(x.as_buffer()) for x in batch.column(3)])
-        data = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8)
-        counts = sizes - WINDOW + 1
-        row = np.repeat(np.arange(len(sizes)), counts)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        with np.errstate(over="ignore"):
-            found = _rolling(data, WINDOW)[(np.cumsum(sizes) - sizes)[row] + inside] ^ (keys.view(np.uint64)[row] * _PRIME)
+        row, inside, found = _windows(batch)
         if keys[0] != last_key:
             seen, seen_by = seen[:0], seen_by[:0]
         windows, by = np.concatenate((seen, found)), np.concatenate((seen_by, ids[row]))
@@ -114,13 +128,38 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 pa.array(starts[row[last_at]] + inside[last_at] + WINDOW)], ["doc_id", "start", "end"])
 
 
-def _key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits of the keys' leading digits, in a table of fixed size."""
+def _key_filter(keys: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of the keys' leading digits, in a table of fixed size, and which of its words have a crowded key."""
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    return table
+    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"),
+        F.max(F.col("n") >= crowd).alias("crowded")).toArrow()
+    at = words.column("word").to_numpy()
+    table, crowded = np.zeros(1 << (FILTER_BITS - 6), np.uint64), np.zeros(1 << (FILTER_BITS - 6), bool)
+    table[at] = words.column("bits").to_numpy().view(np.uint64)
+    crowded[at] = words.column("crowded").to_numpy()
+    return table, crowded
+
+
+def _crowded_ranges(rows: DataFrame) -> DataFrame:
+    """Byte ranges that an earlier document has, from segments of crowded keys.
+
+    A segment that an earlier document has as a whole is repeated as a whole.
+    Only the first document with a segment compares its windows with those of
+    other segments.  No step gathers a key, and the tables of first documents
+    are written so that the planner can split the joins where they are skewed.
+    """
+    same = ["key", "mark"]
+    every = written(rows.withColumn("mark", F.xxhash64("piece")), "crowded")
+    firsts = written(every.groupBy(*same).agg(F.min("doc_id").alias("first")), "firsts")
+    places = every.select(*same, "doc_id", "start", (F.col("start") + F.octet_length("piece")).alias("end"))
+    whole = places.join(firsts, same).filter("doc_id > first").select("doc_id", "start", "end")
+    own = every.join(firsts.withColumnRenamed("first", "doc_id"), [*same, "doc_id"]).select("key", "doc_id", "start", "piece")
+    windows = written(own.mapInArrow(_each_window, "window bigint, doc_id bigint, start bigint"), "windows")
+    holders = written(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
+        "first < last").select("window", "first"), "holders")
+    return whole.union(windows.join(holders, "window").filter("doc_id > first").select(
+        "doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -133,27 +172,32 @@ def _copies(texts: DataFrame) -> DataFrame:
     return written(marked.join(several, marks).filter("doc_id > first").select(F.col("doc_id").alias("copy"), "size").distinct(), "copies")
 
 
-def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of bytes that a smaller id's text also has.
 
     Copies of whole texts are found by two hashes and their size, and left out
-    of the search for passages.
+    of the search for passages.  ``crowd`` is the number of documents with one
+    key from which on its segments are spread; it does not change the result.
     """
+    limit_arrow_batches(docs.sparkSession)
     every = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     copies = _copies(every)
     texts = every.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
-    repeated = texts.mapInArrow(_document_keys, "key bigint, doc_id bigint").groupBy("key").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key")
-    table = docs.sparkSession.sparkContext.broadcast(_key_filter(repeated))
+    repeated = texts.mapInArrow(_document_keys, "key bigint").groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    filters = _key_filter(repeated, crowd)
+    any_crowded = bool(filters[1].any())
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch], of_crowds: bool) -> Iterator[pa.RecordBatch]:
+        table, crowded = shared.value
         for batch in batches:
             keys, ids, places, pieces = [], [], [], []
             for doc, data in _documents(batch):
                 starts, found = segments(data)
                 ends = np.append(starts[1:], len(data) - WINDOW + 1) + WINDOW - 1
                 slots = found >> np.uint64(64 - FILTER_BITS)
-                hits = np.flatnonzero(table.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+                words = slots >> np.uint64(6)
+                hits = np.flatnonzero((table[words] >> (slots & np.uint64(63)) & np.uint64(1)) * (crowded[words] == of_crowds))
                 raw = data.tobytes()
                 pieces += [raw[a:b] for a, b in zip(starts[hits].tolist(), ends[hits].tolist(), strict=True)]
                 keys.append(found[hits])
@@ -164,13 +208,15 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids)), pa.array(np.concatenate(places)),
                      pa.array(pieces, pa.binary())], ["key", "doc_id", "start", "piece"])
 
-    rows = texts.mapInArrow(candidates, "key bigint, doc_id bigint, start bigint, piece binary")
+    rows = texts.mapInArrow(lambda batches: candidates(batches, False), _SEGMENT)
     passages = rows.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
         _repeated_windows, "doc_id bigint, start bigint, end bigint")
+    if any_crowded:
+        passages = passages.union(_crowded_ranges(texts.mapInArrow(lambda batches: candidates(batches, True), _SEGMENT)))
     return passages.union(copies.select("copy", F.lit(0).cast("bigint"), "size"))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """Adds ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes`` to each document.
 
     Removes every byte covered by a 50-byte string that a document with a
@@ -178,8 +224,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``kept_bytes`` is the rest of the text in UTF-8, possibly cut within a
     character.  A null text counts as empty.  A row without an id keeps its
     text and takes none from others; rows with one id count as one document.
+    See :func:`repeated_ranges` for ``crowd``.
     """
-    ranges = written(repeated_ranges(docs, doc_id, text), "ranges").groupBy(F.col("doc_id").alias("_ranges_of")).agg(
+    ranges = written(repeated_ranges(docs, doc_id, text, crowd), "ranges").groupBy(F.col("doc_id").alias("_ranges_of")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_ranges"))
     zero = F.lit(0).cast("bigint")
     # Overlapping and touching ranges become one span.
