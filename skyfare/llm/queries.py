@@ -14,8 +14,10 @@ from skyfare.llm.language import fit_languages, languages_of
 from skyfare.llm.licenses import find_licenses
 from skyfare.llm.mixing import plan_mix
 from skyfare.llm.packing import pack_documents
+from skyfare.llm.passages import remove_passages
 from skyfare.llm.quality import quality_of
 from skyfare.llm.repeats import remove_repeats
+from skyfare.llm.resampling import draw_like_target
 from skyfare.llm.secrets import BASE_PATTERNS, find_secrets
 from skyfare.llm.simhash import near_duplicate_groups
 
@@ -100,3 +102,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document repeats from earlier ones, and a checksum of the rest."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages found elsewhere too, and a checksum of the rest."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def target_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the twentieth drawn."""
+    docs, target = (corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return draw_like_target(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
