@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -32,8 +33,7 @@ _PIECES_ARROW = pa.schema([
 
 TOKEN_BYTES = 4  # little-endian unsigned 32-bit ids
 WAITING_PIECES = 2048  # pieces held back per task, so that the lengths on offer stay varied
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 512
+CACHED_WORDS = 400_000  # in each of two generations
 
 
 class WordTokenizer:
@@ -51,17 +51,30 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text; a null text counts as empty."""
-        texts = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        """The ids of each text; a null text counts as empty.
+
+        Texts are lower-cased to have fewer distinct words, but for those that
+        would turn into a control token by it.
+        """
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        lower = pc.ascii_lower(texts)
+        for token in self._special:
+            lower = pc.if_else(pc.match_substring(texts, token, ignore_case=True), texts, lower)
+        texts = lower
         split = pc.split_pattern(texts, " ")
         words = pc.dictionary_encode(split.flatten())
-        distinct, known = words.dictionary.to_pylist(), self._ids
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self._ids) > CACHED_WORDS:  # common words come back from the older ones, rare ones are forgotten
+            self._ids, self._older = {}, self._ids
+        distinct, known, older = words.dictionary.to_pylist(), self._ids, self._older
         new = {word for word in distinct if word not in known}
+        if older:
+            known.update((word, older[word]) for word in new if word in older)
+            new = {word for word in new if word not in older}
         if new:
             self._learn(new)
         pieces = list(map(known.__getitem__, distinct))
@@ -101,6 +114,12 @@ class WordTokenizer:
             known[word] = known[word[:-1]] + known[word[-1]]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The worker process's tokenizer; later tasks go on with the words it knows."""
+    return WordTokenizer(definition)
+
+
 def best_fill(lengths: dict[int, int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` closest without overflow.
 
@@ -142,43 +161,56 @@ class SequencePacker:
         for start in range(0, whole, self._capacity):
             self._emit([(doc_id, start, ids[start * TOKEN_BYTES:(start + self._capacity) * TOKEN_BYTES], tokens)])
         if whole < tokens:
-            self._pieces[tokens - whole].append((doc_id, whole, ids[whole * TOKEN_BYTES:], tokens))
-            self.waiting += 1
+            self._wait((doc_id, whole, ids[whole * TOKEN_BYTES:], tokens))
 
     def pack(self, keep: int) -> None:
-        """Fill sequences until at most ``keep`` pieces wait."""
+        """Fill sequences until at most ``keep`` pieces wait.
+
+        What the best choice leaves open is filled by a cut from the longest
+        waiting piece; only the last sequence can lack one.
+        """
         while self.waiting > keep:
             longest = max(self._pieces)
             pieces = [self._take(longest)]
             counts = {length: len(found) for length, found in self._pieces.items()}
             for length, n in best_fill(counts, self._capacity - longest).items():
                 pieces += [self._take(length) for _ in range(n)]
-            if not keep and sum(len(p[2]) for p in pieces) < self._capacity * TOKEN_BYTES:
-                self._finish(pieces)
+            gap = self._capacity - sum(len(p[2]) for p in pieces) // TOKEN_BYTES
+            if gap and self.waiting:
+                first, rest = self._cut(self._take(max(self._pieces)), gap)
+                pieces.append(first)
+                self._wait(rest)
+                gap = 0
+            if gap:
+                self._finish(pieces, self._capacity - gap)
             else:
                 self._emit(pieces)
 
-    def _finish(self, pieces: list[tuple]) -> None:
-        """Cut the last pieces into full sequences and, at the end, powers of two."""
-        for found in self._pieces.values():
-            pieces += found
-        self._pieces.clear()
-        self.waiting = 0
-        left = sum(len(p[2]) for p in pieces) // TOKEN_BYTES
+    def _finish(self, pieces: list[tuple], left: int) -> None:
+        """Cut the last pieces into sequences whose lengths are powers of two."""
         pieces.reverse()
         while left:
-            size = self._capacity if left >= self._capacity else 1 << (left.bit_length() - 1)
+            size = 1 << (left.bit_length() - 1)
             left -= size
             sequence = []
             while size:
-                doc_id, start, ids, tokens = pieces.pop()
-                cut = min(size, len(ids) // TOKEN_BYTES)
-                sequence.append((doc_id, start, ids[:cut * TOKEN_BYTES], tokens))
-                if cut * TOKEN_BYTES < len(ids):
-                    pieces.append((doc_id, start + cut, ids[cut * TOKEN_BYTES:], tokens))
-                size -= cut
+                piece = pieces.pop()
+                if len(piece[2]) > size * TOKEN_BYTES:
+                    piece, rest = self._cut(piece, size)
+                    pieces.append(rest)
+                sequence.append(piece)
+                size -= len(piece[2]) // TOKEN_BYTES
             self._emit(sequence)
 
+    @staticmethod
+    def _cut(piece: tuple, at: int) -> tuple[tuple, tuple]:
+        doc_id, start, ids, tokens = piece
+        return (doc_id, start, ids[:at * TOKEN_BYTES], tokens), (doc_id, start + at, ids[at * TOKEN_BYTES:], tokens)
+
+    def _wait(self, piece: tuple) -> None:
+        self._pieces[len(piece[2]) // TOKEN_BYTES].append(piece)
+        self.waiting += 1
+
     def _take(self, length: int) -> tuple:
         found = self._pieces[length]
         piece = found.pop()
@@ -205,7 +237,7 @@ def pack_documents(
     One row per piece: its document, the document's tokens before it, its own
     ids (little-endian unsigned 32-bit), the document's token count, and its
     sequence and place there.  Each document ends with ``end_id``.  Only a
-    task's last sequences can be shorter than ``capacity``; their lengths are
+    task's last sequences are shorter than ``capacity``; their lengths are
     powers of two, so none needs padding.
 
     A null text counts as empty and still gives its end token; a null or
@@ -217,7 +249,7 @@ def pack_documents(
         definition = f.read()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(definition), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(definition), np.array([end_id], "<u4").tobytes()
         packer = SequencePacker(capacity, TaskContext.get().partitionId() << 36)
 
         def rows() -> pa.RecordBatch:
@@ -227,14 +259,13 @@ def pack_documents(
                 [pa.array(c, f.type) for c, f in zip(columns, _PIECES_ARROW, strict=True)], schema=_PIECES_ARROW)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                keys, texts = batch.slice(at, TEXTS_AT_ONCE).columns
-                for key, ids in zip(keys.to_pylist(), tokenizer.encode(texts), strict=True):
-                    packer.add(key, ids + end)
-                if packer.waiting >= 2 * WAITING_PIECES:
-                    packer.pack(WAITING_PIECES)
-                if packer.rows:
-                    yield rows()
+            keys, texts = batch.columns
+            for key, ids in zip(keys.to_pylist(), tokenizer.encode(texts), strict=True):
+                packer.add(key, ids + end)
+            if packer.waiting >= 2 * WAITING_PIECES:
+                packer.pack(WAITING_PIECES)
+            if packer.rows:
+                yield rows()
         packer.pack(0)
         if packer.rows:
             yield rows()
