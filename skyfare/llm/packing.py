@@ -32,8 +32,9 @@ _PIECES_ARROW = pa.schema([
 ])
 
 TOKEN_BYTES = 4  # little-endian unsigned 32-bit ids
-WAITING_PIECES = 2048  # pieces held back per task, so that the lengths on offer stay varied
-CACHED_WORDS = 400_000  # in each of two generations
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # an apostrophe can belong to the letters around it
+WAITING_PIECES = 1024  # pieces held back per task, so that the lengths on offer stay varied
+CACHED_WORDS = 600_000  # in each of two generations
 
 
 class WordTokenizer:
@@ -70,14 +71,13 @@ class WordTokenizer:
         words = pc.dictionary_encode(split.flatten())
         if len(self._ids) > CACHED_WORDS:  # common words come back from the older ones, rare ones are forgotten
             self._ids, self._older = {}, self._ids
-        distinct, known, older = words.dictionary.to_pylist(), self._ids, self._older
-        new = {word for word in distinct if word not in known}
-        if older:
-            known.update((word, older[word]) for word in new if word in older)
-            new = {word for word in new if word not in older}
-        if new:
-            self._learn(new)
-        pieces = list(map(known.__getitem__, distinct))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        pieces = list(map(self._ids.get, distinct))
+        missing = [i for i, ids in enumerate(pieces) if ids is None]
+        if missing:
+            self._recall([distinct[i] for i in missing])
+            for i in missing:
+                pieces[i] = self._ids[distinct[i]]
         store = np.frombuffer(b"".join(pieces), "<u4")
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // TOKEN_BYTES
         order = words.indices.to_numpy()
@@ -89,12 +89,27 @@ class WordTokenizer:
         bounds = (ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))] * TOKEN_BYTES).tolist()
         return (ids[a:b] for a, b in pairwise(bounds))
 
-    def _learn(self, new: set[str]) -> None:
-        known = self._ids
-        marked = [word for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()]
-        plain = {word for word in new if word.isalpha()}
-        others = list(new.difference(marked, plain))
-        plain.update(word[:-1] for word in marked if word[:-1] not in known)
+    def _recall(self, words: list[str]) -> None:
+        """Take words over from the older ones, and learn the others."""
+        if self._older:
+            found = list(map(self._older.get, words))
+            self._ids.update((word, ids) for word, ids in zip(words, found, strict=True) if ids is not None)
+            words = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        if words:
+            self._learn(words)
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode words; letters and the marks behind them are encoded apart, as the tokenizer splits them."""
+        known, plain, marked, others = self._ids, set(), [], set()
+        for word in new:
+            stem = word.rstrip(MARKS)
+            if not stem.isalpha():
+                others.add(word)
+                continue
+            if stem is not word:
+                marked.append((word, stem, word[len(stem):]))
+            if stem not in known:
+                plain.add(stem)
         letters = list(plain)
         found = self._tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids
         ids = np.array(found, "<u4")
@@ -105,13 +120,13 @@ class WordTokenizer:
                 known[word] = raw[start:end]
                 start = end
         else:  # lower case can split a few letters in two, which shifts the word ends
-            others += letters
-        if marked:
-            others += [mark for mark in (".", ",") if mark not in known]
+            others.update(letters)
+        others.update(marks for _, _, marks in marked if marks not in known)
+        others = list(others)
         for word, one in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[word] = np.array(one.ids, "<u4").tobytes()
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1]]
+        for word, stem, marks in marked:
+            known[word] = known[stem] + known[marks]
 
 
 @lru_cache(maxsize=1)
