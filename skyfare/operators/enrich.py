@@ -54,17 +54,18 @@ def date_parts(col: str = "departure_date_time") -> dict[str, Column]:
     }
 
 
-def to_facts(valid: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
+def to_facts(valid: DataFrame, run_ts: dt.datetime | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid staged rows -> the sixteen fact columns, in table order.
 
     The stated total is replaced by base + tax; the load time is the run's
     one timestamp, not the staging time; ``batch_id`` is the staged row's.
+    ``keep`` lists extra columns to carry along behind them.
     """
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
-    x = project_rename(valid, keep=["batch_id"]).withColumns({
+    x = project_rename(valid, keep=["batch_id", *keep]).withColumns({
         **date_parts(),
         "is_peak_season": peak_season(),
         "total_fare_bdt": recomputed_total(),
         "ingestion_timestamp": ts.cast("timestamp"),
     })
-    return x.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
+    return x.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields], *keep)

@@ -15,10 +15,10 @@ from skyfare.operators.enrich import (
 from skyfare.operators.quality import verdict
 from skyfare.plans.defaults import DEFAULT_RUN_TS
 from skyfare.plans.report_sql import NEW_FACTS_CTE, with_verdict
-from skyfare.plans.facts import FACT_PARTITIONS, FACT_SORT, load_facts
-from skyfare.plans.store import FareStore
+from skyfare.plans.facts import load_facts, store_facts
+from skyfare.plans.store import FACTS, FareStore
 from skyfare.schemas import FACT_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, read_table, write_batches
+from skyfare.sources.tables import named_table, new_work_dir, read_table
 
 
 def valid_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,8 +89,7 @@ def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts plus the new facts, read back from the fact table."""
     store = FareStore(new_work_dir(spark, "fact-append"))
     old = named_table(spark, tables_dir, "fact_fares")
-    write_batches(old, store.facts, sub_partitions=FACT_PARTITIONS,
-                  replace_batches=old.select("batch_id").distinct(), sort_within=FACT_SORT)
+    store_facts(old, store, old)
     valid = valid_staged(spark, tables_dir)
     load_facts(valid, store, DEFAULT_RUN_TS, valid.select("batch_id").distinct())
     return store.read_facts(spark)
@@ -108,8 +107,8 @@ def clustered_write(
     path = f"{new_work_dir(spark, 'clustered')}/fact_fares"
     facts = named_table(spark, tables_dir, "fact_fares")
     (
-        facts.repartitionByRange("departure_year", *FACT_SORT)
-        .sortWithinPartitions("departure_year", *FACT_SORT)
+        facts.repartitionByRange("departure_year", *FACTS.sort)
+        .sortWithinPartitions("departure_year", *FACTS.sort)
         .write.mode("overwrite").partitionBy("departure_year").parquet(path)
     )
     back = read_table(spark, path, FACT_SCHEMA)

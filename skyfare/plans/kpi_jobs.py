@@ -17,19 +17,18 @@ from skyfare.plans.report_sql import (
     CENTS_MEAN, CENTS_MEAN_OF_SUMS, NEW_FACTS_CTE, RUN_TS, with_verdict,
 )
 from skyfare.plans.fact_jobs import valid_staged
-from skyfare.plans.kpi_refresh import KPI_TABLES, kpi_long_form, refresh_kpis
-from skyfare.plans.store import FareStore
+from skyfare.plans.facts import fare_totals
+from skyfare.plans.kpi_refresh import kpi_long_form, refresh_kpis
+from skyfare.plans.store import FARE_TOTALS, FareStore
 from skyfare.schemas import KPI_AIRLINE_SCHEMA
-from skyfare.sources.tables import (
-    named_table, new_work_dir, publish_snapshot, read_snapshot,
-)
+from skyfare.sources.tables import named_table, new_work_dir
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named_table(spark, tables_dir, "fact_fares")
 
 
-def _all_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts plus the facts the transform makes from staging."""
     new = to_facts(valid_staged(spark, tables_dir), DEFAULT_RUN_TS)
     return _facts(spark, tables_dir).unionByName(new)
@@ -101,30 +100,22 @@ def kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the published tables in one long form.
     """
     store = FareStore(new_work_dir(spark, "kpis"))
-    refresh_kpis(_all_facts(spark, tables_dir), store, DEFAULT_RUN_TS)
-    published = {n: read_snapshot(spark, store.kpis, n, s) for n, s in KPI_TABLES.items()}
-    return kpi_long_form(published)
+    return kpi_long_form(refresh_kpis(spark, store, DEFAULT_RUN_TS, other_facts=all_facts(spark, tables_dir)))
 
 
 def incremental_kpi_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-airline mergeable fare state: stored state merged with new batches.
 
-    The state over the stored facts is written once; each staged batch's
-    state is computed with one grouped aggregation and merged in, and the
-    merged state is stored as the next version.
+    The stored facts are reduced to totals once; each staged batch then adds its
+    own, and a batch loaded again replaces them.
     """
-    root = f"{new_work_dir(spark, 'kpi-state')}/airline_fare_state"
-    base = kpis.airline_fare_state(_facts(spark, tables_dir))
-    publish_snapshot({"state": base}, root, DEFAULT_RUN_TS, single_file=False)
+    store = FareStore(new_work_dir(spark, "kpi-state"))
     new = to_facts(valid_staged(spark, tables_dir), DEFAULT_RUN_TS)
-    deltas = new.groupBy("batch_id", "airline").agg(
-        F.sum("total_fare_bdt").cast("decimal(22,2)").alias("fare_sum"),
-        F.count(F.lit(1)).alias("record_count"),
-    ).drop("batch_id")
-    stored = read_snapshot(spark, root, "state", base.schema)
-    merged = kpis.merge_fare_state(stored, deltas)
-    publish_snapshot({"state": merged}, root, DEFAULT_RUN_TS, single_file=False)
-    return kpis.finish_fare_state(read_snapshot(spark, root, "state", base.schema)).select(
+    for facts in (_facts(spark, tables_dir), new):
+        load = store.load(spark, FARE_TOTALS)
+        load.write({FARE_TOTALS: fare_totals(facts)})
+        load.publish(load.rows(FARE_TOTALS))
+    return kpis.finish_fare_state(kpis.merge_fare_state(store.read(spark, FARE_TOTALS).select("airline", "fare_sum", "record_count"))).select(
         "airline", "fare_sum", "record_count", "avg_total_fare_bdt"
     )
 

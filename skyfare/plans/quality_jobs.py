@@ -15,10 +15,10 @@ from skyfare.operators.quality import (
 )
 from skyfare.plans.defaults import DEFAULT_RUN_TS
 from skyfare.plans.report_sql import RUN_TS, with_verdict
-from skyfare.plans.store import FareStore
-from skyfare.plans.validate import annotate_quarantine, quarantine_rows, validate_batches
+from skyfare.plans.store import QUARANTINE, FareStore
+from skyfare.plans.validate import annotate_quarantine, quarantine_rows, validate_rows
 from skyfare.schemas import FARE_COLUMNS, STAGING_SCHEMA, VALIDATED_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, write_batches
+from skyfare.sources.tables import named_table, new_work_dir
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +102,9 @@ def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected rows to a quarantine table by batch; read them back."""
     store = FareStore(new_work_dir(spark, "quarantine"))
     checked = _checked(spark, tables_dir)
-    write_batches(quarantine_rows(checked, DEFAULT_RUN_TS), store.quarantine,
-                  replace_batches=checked.select("batch_id").distinct())
+    load = store.load(spark, QUARANTINE)
+    load.write({QUARANTINE: quarantine_rows(checked, DEFAULT_RUN_TS)})
+    load.publish(checked)
     return store.read_quarantine(spark).select(
         "id", *FARE_COLUMNS, "batch_id", "is_valid", "validation_message"
     )
@@ -116,10 +117,7 @@ def _validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[
     staged = _staging(spark, tables_dir).withColumns({
         "is_valid": F.lit(True), "validation_message": F.lit(None).cast("string"),
     }).select(*VALIDATED_SCHEMA.fieldNames())
-    summary = validate_batches(
-        spark, staged, store, DEFAULT_RUN_TS, raise_on_gate=False, staged_in_store=False
-    )
-    return store, summary
+    return store, validate_rows(staged, store, DEFAULT_RUN_TS, raise_on_gate=False)
 
 
 def purge_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:

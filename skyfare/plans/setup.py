@@ -1,91 +1,21 @@
-"""Create the fare tables if they do not exist yet, and keep SQL access to them.
+"""Create the fare tables if they do not exist yet.
 
-Each table is a Parquet directory under the store root; an absent table is
-created empty with its declared schema, an existing one is left untouched.
-When the store names a database, each is also registered in the session
-catalog (``CREATE TABLE IF NOT EXISTS ... USING parquet LOCATION``).
+The tables belong to the SQL catalog, under the store's database; what the jobs
+load is what plain SQL sees.  Existing tables keep their columns and rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from skyfare.plans.kpi_refresh import KPI_TABLES
-from skyfare.plans.store import FareStore
-from skyfare.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, VALIDATED_SCHEMA
-from skyfare.sources.tables import path_exists, published_version
-
-STAGING_TABLES = {
-    "flight_prices_raw": (VALIDATED_SCHEMA, ("batch_id",)),
-    "flight_prices_quarantine": (QUARANTINE_SCHEMA, ("batch_id",)),
-}
-ANALYTICS_TABLES = {
-    "fact_flight_prices": (FACT_SCHEMA, ("batch_id", "departure_year")),
-}
-
-
-def _create(
-    spark: SparkSession, folder: str, tables: dict[str, tuple[T.StructType, tuple[str, ...]]],
-    database: str | None,
-) -> list[str]:
-    created = []
-    for name, (schema, parts) in tables.items():
-        path = f"{folder}/{name}"
-        if not path_exists(spark, path):
-            w = spark.createDataFrame([], schema).write.mode("errorifexists")
-            if parts:
-                w = w.partitionBy(*parts)
-            w.parquet(path)
-            created.append(name)
-        if database:
-            cols = [f for f in schema.fields if f.name not in parts]
-            cols += [schema[p] for p in parts]
-            ddl = T.StructType(cols).toDDL()
-            part_sql = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet"
-                f"{part_sql} LOCATION '{path}'"
-            )
-    return created
-
-
-def _kpi_folder(spark: SparkSession, store: FareStore) -> str:
-    """The published KPI tables; before the first refresh, a set of empty ones."""
-    return f"{store.kpis}/v={published_version(spark, store.kpis) or 0}"
+from skyfare.plans.store import ANALYTICS_TABLES, STAGING_TABLES, FareStore
 
 
 def init_staging_tables(spark: SparkSession, store: FareStore) -> list[str]:
-    """Staging and quarantine tables; returns the names created now."""
-    created = _create(spark, store.root, STAGING_TABLES, store.database)
-    refresh_sql_tables(spark, store)
-    return created
+    """Staging, quarantine and what validation keeps; returns the names created now."""
+    return store.create(spark, STAGING_TABLES)
 
 
 def init_analytics_tables(spark: SparkSession, store: FareStore) -> list[str]:
-    """The fact table and the four KPI tables; returns the names created now."""
-    created = _create(spark, store.root, ANALYTICS_TABLES, store.database)
-    kpis = {name: (schema, ()) for name, schema in KPI_TABLES.items()}
-    created += _create(spark, _kpi_folder(spark, store), kpis, store.database)
-    refresh_sql_tables(spark, store)
-    return created
-
-
-def refresh_sql_tables(spark: SparkSession, store: FareStore) -> None:
-    """Let the store's SQL tables show what it holds now.
-
-    New partitions are added and vanished ones dropped; the KPI tables move to
-    the published version.  Tables never registered are left out.
-    """
-    if not store.database:
-        return
-    for name in (*STAGING_TABLES, *ANALYTICS_TABLES, *KPI_TABLES):
-        table = f"{store.database}.{name}"
-        if not spark.catalog.tableExists(table):
-            continue
-        if name in KPI_TABLES:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{_kpi_folder(spark, store)}/{name}'")
-        else:
-            spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-        spark.catalog.refreshTable(table)
+    """Facts, their totals, the four KPI tables and the run log; returns the names created now."""
+    return store.create(spark, ANALYTICS_TABLES)

@@ -1,61 +1,75 @@
-"""Where a fare job keeps its tables: one folder per table under a root."""
+"""The tables of one deployment of the fare job, in the SQL catalog."""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.schemas import (
-    FACT_SCHEMA, QUARANTINE_SCHEMA, VALIDATED_SCHEMA,
+    FACT_SCHEMA, FARE_TOTALS_SCHEMA, ID_RANGE_SCHEMA, KPI_AIRLINE_SCHEMA, KPI_BOOKING_SCHEMA, KPI_ROUTE_SCHEMA,
+    KPI_SEASON_SCHEMA, LOAD_RUNS_SCHEMA, QUARANTINE_SCHEMA, SUMMARY_SCHEMA, VALIDATED_SCHEMA,
 )
-from skyfare.sources.tables import read_table
+from skyfare.sources.loads import PUBLISHED, Load, LoadTable, create_load_tables
+
+STAGING = LoadTable("staging", VALIDATED_SCHEMA)
+QUARANTINE = LoadTable("quarantine", QUARANTINE_SCHEMA)
+SUMMARY = LoadTable("validation_summary", SUMMARY_SCHEMA)
+ID_RANGES = LoadTable("id_ranges", ID_RANGE_SCHEMA)
+FACTS = LoadTable("facts", FACT_SCHEMA, partitions=("departure_year",), sort=("source_iata", "destination_iata", "departure_date"))
+# Exact fare sums and counts of each batch, from which every KPI is rolled up.
+FARE_TOTALS = LoadTable("fare_totals", FARE_TOTALS_SCHEMA)
+RUN_LOG = LoadTable("load_runs", LOAD_RUNS_SCHEMA, by_batch=False)
+KPI_TABLES = [
+    LoadTable("kpi_avg_fare_by_airline", KPI_AIRLINE_SCHEMA, by_batch=False),
+    LoadTable("kpi_seasonal_variation", KPI_SEASON_SCHEMA, by_batch=False),
+    LoadTable("kpi_booking_count_by_airline", KPI_BOOKING_SCHEMA, by_batch=False),
+    LoadTable("kpi_top_routes", KPI_ROUTE_SCHEMA, by_batch=False),
+]
+STAGING_TABLES = [STAGING, QUARANTINE, SUMMARY, ID_RANGES]
+ANALYTICS_TABLES = [FACTS, FARE_TOTALS, *KPI_TABLES, RUN_LOG]
 
 
 @dataclass(frozen=True)
 class FareStore:
-    """Table locations of one deployment of the fare job.
-
-    ``database``, when given, has the tables in the session catalog; every
-    batch run leaves them showing what it loaded.
-    """
+    """Tables below ``root``, in ``database`` or in one named after the root."""
 
     root: str
-    database: str | None = None
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/flight_prices_raw"
+    database: str = ""
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/flight_prices_quarantine"
+    def __post_init__(self) -> None:
+        if not self.database:
+            object.__setattr__(self, "database", "fares_" + hashlib.sha256(self.root.encode()).hexdigest()[:12])
 
-    @property
-    def facts(self) -> str:
-        return f"{self.root}/fact_flight_prices"
+    def create(self, spark: SparkSession, tables: list[LoadTable]) -> list[str]:
+        """Create those of the tables that are absent; returns their names."""
+        return create_load_tables(spark, self.database, self.root, tables)
 
-    @property
-    def kpis(self) -> str:
-        return f"{self.root}/kpis"
+    def read(self, spark: SparkSession, table: LoadTable) -> DataFrame:
+        """The published rows of a table."""
+        self.create(spark, [table])
+        return spark.table(f"{self.database}.{table.name}")
 
-    @property
-    def summaries(self) -> str:
-        return f"{self.root}/validation_summary"
+    def load(self, spark: SparkSession, *tables: LoadTable) -> Load:
+        """Start a load of these tables."""
+        self.create(spark, list(tables))
+        return Load(spark, self.database)
 
-    @property
-    def id_ranges(self) -> str:
-        return f"{self.root}/batch_id_ranges"
+    def published(self, spark: SparkSession, table: LoadTable) -> DataFrame:
+        """``batch_id`` and ``load_id`` of everything ever published to a table."""
+        self.create(spark, [table])
+        return spark.table(f"{self.database}.{PUBLISHED}").filter(f"table_name = '{table.name}'").select("batch_id", "load_id")
 
-    @property
-    def run_log(self) -> str:
-        return f"{self.root}/load_runs"
+    def files(self, table: LoadTable) -> str:
+        """The folder of a table's files, for streams that follow new ones."""
+        return f"{self.root}/{table.name}_loads"
 
     def read_staging(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.staging, VALIDATED_SCHEMA)
+        return self.read(spark, STAGING)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.quarantine, QUARANTINE_SCHEMA)
+        return self.read(spark, QUARANTINE)
 
     def read_facts(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.facts, FACT_SCHEMA)
+        return self.read(spark, FACTS)

@@ -158,6 +158,32 @@ LOAD_RUNS_SCHEMA = _fields([
     ("try_number", T.IntegerType()),
 ])
 
+SUMMARY_SCHEMA = _fields([
+    ("batch_id", T.StringType()),
+    ("total_rows", T.LongType()),
+    ("valid_rows", T.LongType()),
+    ("invalid_count", T.LongType()),
+    ("invalid_pct", T.DoubleType()),
+    ("quarantined", T.BooleanType()),
+    ("gate_passed", T.BooleanType()),
+])
+ID_RANGE_SCHEMA = _fields([
+    ("batch_id", T.StringType()),
+    ("file_path", T.StringType()),
+    ("id_start", T.LongType()),
+    ("records", T.LongType()),
+])
+FARE_TOTALS_SCHEMA = _fields([
+    ("batch_id", T.StringType()),
+    ("airline", T.StringType()),
+    ("seasonality", T.StringType()),
+    ("is_peak_season", T.BooleanType()),
+    ("source_iata", T.StringType()),
+    ("destination_iata", T.StringType()),
+    ("fare_sum", T.DecimalType(22, 2)),
+    ("record_count", T.LongType()),
+])
+
 CSV_LINES_SCHEMA = _fields([
     ("file_name", T.StringType()),
     ("line_number", T.LongType()),

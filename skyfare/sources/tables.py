@@ -1,27 +1,14 @@
-"""Parquet table storage: declared-schema reads, batch-replacing writes and
-versioned snapshots.
-
-Tables are Parquet directories under one root.  Rules that keep reruns safe:
-
-* Always read with the declared schema, so an absent or empty table reads as
-  zero rows and a ``batch_id`` such as ``007`` stays text.
-* Batch-partitioned tables are written with dynamic partition overwrite: a
-  rerun of a batch replaces that batch's partitions and leaves every other
-  batch alone.  When a rerun no longer covers a sub-partition the batch had
-  before (or has no rows at all any more), the batch's whole directory is
-  overwritten instead, so no stale rows survive.
-* Never overwrite files the same plan reads: callers that rewrite a table
-  they read cut the lineage first (:func:`materialize`).
-* Small derived tables (the KPIs) are written as a new version and published
-  by appending one marker row last; readers see only published versions.
+"""Parquet tables read with declared schemas, input checks and the cluster's
+shared scratch folder.
+
+An absent or empty table reads as zero rows, and a ``batch_id`` such as ``007``
+stays text.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,16 +50,6 @@ def new_work_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_root(spark)}/skyfare-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
-
-    Survives executor loss (unlike a local checkpoint) and lets a job rewrite
-    a table it has read.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, asked of its Hadoop file system (no listing)."""
     jvm = spark.sparkContext._jvm
@@ -105,130 +82,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
-# Characters Spark escapes in partition directory names, as %XX.
-_PATH_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(1, 32)} | {chr(127)}
-
-
-def partition_dir(root: str, column: str, value: str | None) -> str:
-    """The directory Spark uses for ``column=value`` under ``root``."""
-    if value is None or value == "":
-        text = "__HIVE_DEFAULT_PARTITION__"
-    else:
-        text = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPED else ch for ch in value)
-    return f"{root.rstrip('/')}/{column}={text}"
-
-
-def batch_frame(spark: SparkSession, batches: list[str] | DataFrame, column: str = "batch_id") -> DataFrame:
-    """Batch ids as a one-column DataFrame (lists are turned into one)."""
-    if isinstance(batches, DataFrame):
-        return batches.select(F.col(batches.columns[0]).alias(column))
-    rows = [(b,) for b in dict.fromkeys(batches)]
-    return spark.createDataFrame(rows, T.StructType([T.StructField(column, T.StringType())]))
-
-
-def write_batches(
-    df: DataFrame,
-    root: str,
-    batch_col: str = "batch_id",
-    sub_partitions: tuple[str, ...] = (),
-    replace_batches: list[str] | DataFrame | None = None,
-    sort_within: tuple[str, ...] = (),
-    new_partitions: DataFrame | None = None,
-) -> None:
-    """Write ``df`` partitioned by batch, replacing each written batch whole.
-
-    ``replace_batches`` names every batch this write owns (a list or a
-    one-column DataFrame), including batches that now have no rows: their
-    old rows must go.  ``new_partitions``, when given, lists the partition
-    values ``df`` covers, which saves a pass over ``df``.  Batches whose new
-    rows cover all their stored sub-partitions go through one
-    dynamic-overwrite job; only the rare rest (their ids are the only values
-    collected) are overwritten directory by directory.  Rows are rebalanced by
-    partition first: Spark splits large ones over several tasks and gathers
-    small ones, so that neither one task nor many tiny files result.
-    """
-    spark = df.sparkSession
-    parts = (batch_col, *sub_partitions)
-    stale: list[str] = []
-    if replace_batches is not None and path_exists(spark, root):
-        owned = batch_frame(spark, replace_batches, batch_col)
-        stored = read_table(spark, root, T.StructType([df.schema[c] for c in parts]))
-        stored_parts = stored.join(owned, batch_col, "left_semi").distinct()
-        new_parts = (new_partitions if new_partitions is not None else df).select(*parts).distinct()
-        stale = [
-            r[0] for r in stored_parts.join(new_parts, list(parts), "left_anti")
-            .select(batch_col).distinct().collect()
-        ]
-    # Rows without a batch are never stale, and isin() alone would drop them.
-    body = df.filter(~F.coalesce(F.col(batch_col).isin(stale), F.lit(False))) if stale else df
-    body = body.hint("rebalance", *parts)
-    if sort_within:
-        body = body.sortWithinPartitions(*parts, *sort_within)
-    (
-        body.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(root)
-    )
-    for b in stale:
-        one = df.filter(F.col(batch_col) == b).drop(batch_col).hint("rebalance", *sub_partitions)
-        if sort_within:
-            one = one.sortWithinPartitions(*sub_partitions, *sort_within)
-        w = one.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if sub_partitions:
-            w = w.partitionBy(*sub_partitions)
-        w.parquet(partition_dir(root, batch_col, b))
-
-
-_VERSIONS_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("published_at", T.TimestampType()),
-])
-
-
-def published_version(spark: SparkSession, root: str) -> int | None:
-    """Highest published version of a snapshot set, or None."""
-    if not path_exists(spark, f"{root}/_published"):
-        return None
-    v = read_table(spark, f"{root}/_published", _VERSIONS_SCHEMA).agg(F.max("version")).first()
-    return None if v is None or v[0] is None else int(v[0])
-
-
-def publish_snapshot(
-    tables: dict[str, DataFrame], root: str, run_ts: dt.datetime, single_file: bool = True
-) -> int:
-    """Write every table as one new version, then publish that version.
-
-    Readers follow :func:`published_version`, so they see either the old set
-    or the complete new set, never a mix.  A crashed write leaves an
-    unpublished version that the next write replaces.  ``single_file`` writes
-    each table as one file; use it only for tables of bounded size.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    current = published_version(spark, root)
-    version = 1 if current is None else current + 1
-
-    def write(item: tuple[str, DataFrame]) -> None:
-        name, df = item
-        out = df.coalesce(1) if single_file else df
-        out.write.mode("overwrite").parquet(f"{root}/v={version}/{name}")
-
-    # The tables are small and independent: submit their jobs together.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        list(pool.map(write, tables.items()))
-    marker = spark.createDataFrame([(version, run_ts)], _VERSIONS_SCHEMA)
-    marker.coalesce(1).write.mode("append").parquet(f"{root}/_published")
-    return version
-
-
-def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read table ``name`` of the latest published version (empty if none)."""
-    v = published_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return read_table(spark, f"{root}/v={v}/{name}", schema)
-
-
 def named_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema.
 

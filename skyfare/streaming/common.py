@@ -14,9 +14,9 @@ EPOCH_COLUMN = "micro_batch"
 
 
 def staging_stream(spark: SparkSession, staging_path: str, max_files: int = 1) -> DataFrame:
-    """Staged rows as a stream of the files landing under ``staging_path``."""
+    """Staged rows, each with its ``load_id``, as a stream of the files landing under ``staging_path``."""
     return (
-        spark.readStream.schema(STAGING_SCHEMA)
+        spark.readStream.schema(T.StructType([*STAGING_SCHEMA.fields, T.StructField("load_id", T.LongType())]))
         .option("maxFilesPerTrigger", max_files)
         .parquet(staging_path)
     )

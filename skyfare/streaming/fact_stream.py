@@ -7,31 +7,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.quality import verdict
+from skyfare.plans.store import STAGING, FareStore
 from skyfare.plans.validate import quarantine_rows
 from skyfare.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
-from skyfare.streaming.common import EPOCH_COLUMN, read_epochs, staging_stream, write_epoch
+from skyfare.streaming.common import read_epochs, staging_stream, write_epoch
 
-
-def _unseen(batch: DataFrame, facts_root: str, quarantine_root: str, epoch_id: int) -> DataFrame:
-    """Rows of a micro-batch whose id no earlier micro-batch has handled.
-
-    The stored ids are first reduced to those of the micro-batch, so that only
-    its few rows are exchanged, never the whole fact table.
-    """
-    spark, ids = batch.sparkSession, batch.select("id")
-    earlier = F.col(EPOCH_COLUMN) < epoch_id
-    facts = read_epochs(spark, facts_root, FACT_SCHEMA).filter(earlier).select(F.col("flight_price_id").alias("id"))
-    rejects = read_epochs(spark, quarantine_root, QUARANTINE_SCHEMA).filter(earlier).select("id")
-    return batch.join(facts.union(rejects).join(ids, "id", "left_semi"), "id", "left_anti").select(*batch.columns)
+_LOAD = T.StructField("load_id", T.LongType())
+_LOADS = T.StructType([FACT_SCHEMA["batch_id"], _LOAD])
 
 
 def start_fact_stream(
     spark: SparkSession,
-    staging_path: str,
+    store: FareStore,
     facts_root: str,
     quarantine_root: str,
     checkpoint: str,
@@ -42,17 +34,17 @@ def start_fact_stream(
 
     Each micro-batch's facts carry that micro-batch's own load time.  Output
     folders are keyed by micro-batch id, so a replay after a crash rewrites
-    exactly what the failed attempt may have left.  Each staged id is loaded
-    once, also when validation has rewritten the staging files in between; a
-    corrected upload, which reuses its ids, needs the batch job.
+    exactly what the failed attempt may have left.  Every row keeps the load it
+    was staged by, and readers follow a batch's latest load: a corrected upload
+    replaces the facts of the old one, and no earlier fact is read for it.
     """
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         load_ts = dt.datetime.now(dt.timezone.utc)
-        checked = verdict(_unseen(batch, facts_root, quarantine_root, epoch_id)).persist()
+        checked = verdict(batch).persist()
         outputs = [
-            (quarantine_rows(checked, load_ts), quarantine_root),
-            (to_facts(checked.filter("is_valid"), load_ts), facts_root),
+            (quarantine_rows(checked, load_ts, keep=("load_id",)), quarantine_root),
+            (to_facts(checked.filter("is_valid"), load_ts, keep=("load_id",)), facts_root),
         ]
         try:
             # The two writes read the same persisted rows; run them together.
@@ -61,19 +53,30 @@ def start_fact_stream(
         finally:
             checked.unpersist()
 
-    w = staging_stream(spark, staging_path, max_files).writeStream.foreachBatch(per_batch)
+    w = staging_stream(spark, store.files(STAGING), max_files).writeStream.foreachBatch(per_batch)
     w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def streamed_facts(spark: SparkSession, facts_root: str) -> DataFrame:
-    """All facts the stream has appended."""
-    return read_epochs(spark, facts_root, FACT_SCHEMA).select(*FACT_SCHEMA.fieldNames())
+def _latest(spark: SparkSession, store: FareStore, roots: list[str], root: str, schema: T.StructType) -> DataFrame:
+    """Streamed rows of each batch's latest published load that the stream has reached."""
+    seen = None
+    for r in roots:  # a load may have left only facts or only rejects
+        part = read_epochs(spark, r, _LOADS).select("batch_id", "load_id").distinct()
+        seen = part if seen is None else seen.union(part)
+    published = store.published(spark, STAGING).select(F.col("batch_id").alias("b"), F.col("load_id").alias("l"))
+    latest = seen.join(published, F.col("batch_id").eqNullSafe(F.col("b")) & (F.col("load_id") == F.col("l")), "left_semi").groupBy(
+        F.col("batch_id").alias("b")).agg(F.max("load_id").alias("l"))
+    rows = read_epochs(spark, root, T.StructType([*schema.fields, _LOAD]))
+    return rows.join(latest, F.col("batch_id").eqNullSafe(F.col("b")) & (F.col("load_id") == F.col("l")), "left_semi").select(*schema.fieldNames())
+
+
+def streamed_facts(spark: SparkSession, store: FareStore, facts_root: str, quarantine_root: str) -> DataFrame:
+    """All facts the stream has appended, without those of replaced loads."""
+    return _latest(spark, store, [facts_root, quarantine_root], facts_root, FACT_SCHEMA)
 
 
-def streamed_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    """All rows the stream has quarantined."""
-    return read_epochs(spark, quarantine_root, QUARANTINE_SCHEMA).select(
-        *QUARANTINE_SCHEMA.fieldNames()
-    )
+def streamed_quarantine(spark: SparkSession, store: FareStore, facts_root: str, quarantine_root: str) -> DataFrame:
+    """All rows the stream has quarantined, without those of replaced loads."""
+    return _latest(spark, store, [facts_root, quarantine_root], quarantine_root, QUARANTINE_SCHEMA)

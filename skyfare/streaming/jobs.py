@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from skyfare.operators.kpis import airline_fare_state
 from skyfare.plans.report_sql import CENTS_MEAN, NEW_FACTS_CTE, with_verdict
-from skyfare.plans.store import FareStore
-from skyfare.schemas import STAGING_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, write_batches
+from skyfare.plans.store import STAGING, FareStore
+from skyfare.sources.tables import named_table, new_work_dir
 from skyfare.streaming.common import drain
 from skyfare.streaming.fact_stream import start_fact_stream, streamed_facts
 from skyfare.streaming.kpi_stream import (
@@ -33,21 +32,23 @@ def files_per_trigger(spark: SparkSession) -> int:
 def land_staging(spark: SparkSession, tables_dir: str, label: str) -> FareStore:
     """Write the staged rows into a fresh store's staging table by batch."""
     store = FareStore(new_work_dir(spark, label))
-    staged = named_table(spark, tables_dir, "fare_staging").select(*STAGING_SCHEMA.fieldNames())
-    batch_df = staged.select("batch_id").distinct()
-    write_batches(staged, store.staging, replace_batches=batch_df, new_partitions=batch_df)
+    stage(store, named_table(spark, tables_dir, "fare_staging"))
     return store
 
 
+def stage(store: FareStore, rows: DataFrame) -> None:
+    """Make rows with the staging columns the new contents of their batches."""
+    load = store.load(rows.sparkSession, STAGING)
+    load.write({STAGING: rows.withColumns({"is_valid": F.lit(True), "validation_message": F.lit(None).cast("string")})})
+    load.publish(rows)
+
+
 def streaming_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream staged batches into facts; the facts once the stream drains."""
     store = land_staging(spark, tables_dir, "fact-stream")
-    q = start_fact_stream(
-        spark, store.staging, f"{store.root}/stream_facts", f"{store.root}/stream_quarantine",
-        f"{store.root}/_checkpoints/facts", files_per_trigger(spark),
-    )
-    drain(q)
-    return streamed_facts(spark, f"{store.root}/stream_facts")
+    facts, rejects = f"{store.root}/stream_facts", f"{store.root}/stream_quarantine"
+    drain(start_fact_stream(spark, store, facts, rejects, f"{store.root}/_checkpoints/facts", files_per_trigger(spark)))
+    return streamed_facts(spark, store, facts, rejects)
 
 
 def streaming_airline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def streaming_airline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = land_staging(spark, tables_dir, "kpi-stream")
     sink = f"{store.root}/stream_airline_state"
     q = start_airline_kpi_stream(
-        spark, store.staging, sink, f"{store.root}/_checkpoints/airline", files_per_trigger(spark)
+        spark, store.files(STAGING), sink, f"{store.root}/_checkpoints/airline", files_per_trigger(spark)
     )
     drain(q)
     base = airline_fare_state(named_table(spark, tables_dir, "fact_fares"))
@@ -67,7 +68,7 @@ def hourly_load_quality_stream(spark: SparkSession, tables_dir: str) -> DataFram
     store = land_staging(spark, tables_dir, "hourly-stream")
     sink = f"{store.root}/stream_hourly"
     q = start_hourly_quality_stream(
-        spark, store.staging, sink, f"{store.root}/_checkpoints/hourly", files_per_trigger(spark)
+        spark, store.files(STAGING), sink, f"{store.root}/_checkpoints/hourly", files_per_trigger(spark)
     )
     drain(q)
     return hourly_quality(spark, sink)
@@ -78,7 +79,7 @@ def watermarked_daily_fares_stream(spark: SparkSession, tables_dir: str) -> Data
     store = land_staging(spark, tables_dir, "daily-stream")
     sink = f"{store.root}/stream_daily"
     q = start_daily_fare_stream(
-        spark, store.staging, sink, f"{store.root}/_checkpoints/daily",
+        spark, store.files(STAGING), sink, f"{store.root}/_checkpoints/daily",
         max_files=files_per_trigger(spark),
     )
     drain(q)

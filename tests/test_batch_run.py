@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from skyfare.operators.quality import QualityGateError
 from skyfare.plans.batch_run import run_fare_batches
-from skyfare.plans.kpi_refresh import KPI_TABLES
+from skyfare.plans.kpi_refresh import read_kpis
 from skyfare.plans.setup import init_analytics_tables, init_staging_tables
 from skyfare.plans.store import FareStore
 from skyfare.schemas import CSV_LINES_SCHEMA
-from skyfare.sources.tables import new_work_dir, read_snapshot
+from skyfare.sources.tables import new_work_dir
 
 RUN_TS = dt.datetime(2025, 3, 4, 6, 0, tzinfo=dt.timezone.utc)
 HEADER = (
@@ -71,7 +71,7 @@ def boundary_lines(spark, name="uploads/boundary.csv", shuffle=False):
 
 
 def kpis(spark, store):
-    return {n: read_snapshot(spark, store.kpis, n, s) for n, s in KPI_TABLES.items()}
+    return read_kpis(spark, store)
 
 
 @pytest.fixture()
@@ -114,9 +114,9 @@ def test_sql_tables_show_what_each_run_loaded(spark):
     init_analytics_tables(spark, store)
     for name in ("uploads/007", "uploads/8"):
         run_fare_batches(spark, boundary_lines(spark, name), store, RUN_TS)
-    tables = ("flight_prices_raw", "flight_prices_quarantine", "fact_flight_prices", "kpi_avg_fare_by_airline")
+    tables = ("staging", "quarantine", "facts", "kpi_avg_fare_by_airline")
     assert [spark.table(f"fares_loaded_test.{t}").count() for t in tables] == [10, 20, 10, 2]
-    assert spark.table("fares_loaded_test.fact_flight_prices").filter("batch_id = '007'").count() == 5
+    assert spark.table("fares_loaded_test.facts").filter("batch_id = '007'").count() == 5
     assert spark.table("fares_loaded_test.kpi_avg_fare_by_airline").agg(F.sum("record_count")).first()[0] == 10
 
 
@@ -173,7 +173,7 @@ def test_validating_again_keeps_verdict_and_quarantine(spark, store):
     ingest_lines(spark, spark.createDataFrame([("bad.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA), store, RUN_TS)
     for _ in range(2):
         with pytest.raises(QualityGateError) as err:
-            validate_batches(spark, store.read_staging(spark), store, RUN_TS)
+            validate_batches(spark, store, RUN_TS)
         assert err.value.failed == [("bad.csv", 90.91)]
         assert (store.read_quarantine(spark).count(), store.read_staging(spark).count()) == (10, 1)
 
@@ -216,9 +216,9 @@ def test_constraint_violations_can_abort_the_load(spark, store):
     from skyfare.plans.ingest import ingest_lines
     from skyfare.plans.validate import ConstraintViolationError, validate_batches
 
-    staged = ingest_lines(spark, boundary_lines(spark), store, RUN_TS)
+    ingest_lines(spark, boundary_lines(spark), store, RUN_TS)
     with pytest.raises(ConstraintViolationError) as err:
-        validate_batches(spark, staged, store, RUN_TS, on_violation="fail")
+        validate_batches(spark, store, RUN_TS, on_violation="fail")
     assert err.value.sample[0][1] == "; Constraint violation: departure_date_time"
     assert store.read_quarantine(spark).count() == 0
 
@@ -245,13 +245,46 @@ def test_rerun_replaces_every_trace_of_the_old_load(spark, store):
     assert facts.count() == 3
 
 
-def test_published_kpis_are_queryable_with_sql(spark, store):
-    from skyfare.plans.kpi_refresh import register_kpi_views
+def test_wholly_invalid_batch_fails_on_every_retry(spark, store):
+    from skyfare.plans.ingest import ingest_lines
+    from skyfare.plans.validate import validate_batches
 
-    run_fare_batches(spark, boundary_lines(spark), store, RUN_TS)
-    register_kpi_views(spark, store, prefix="t_")
-    top = spark.sql("SELECT route_name FROM t_kpi_top_routes ORDER BY booking_count DESC").first()
-    assert top[0] == "DAC to CXB"
+    # Made-up upload without a single base fare.
+    rows = [HEADER] + [",".join({**BASE, "base": ""}[c] for c in COLS)] * 3
+    ingest_lines(spark, spark.createDataFrame([("bad.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA), store, RUN_TS)
+    for _ in range(3):
+        with pytest.raises(QualityGateError) as err:
+            validate_batches(spark, store, RUN_TS)
+        assert err.value.failed == [("bad.csv", 100.0)]
+        assert (store.read_quarantine(spark).count(), store.read_staging(spark).count()) == (3, 0)
+
+
+def test_crash_between_writes_leaves_the_old_load(spark, store, monkeypatch):
+    from skyfare.sources import loads
+
+    run_fare_batches(spark, boundary_lines(spark, "up/same.csv"), store, RUN_TS)
+    before = [sorted(map(str, t.collect())) for t in (store.read_staging(spark), store.read_quarantine(spark), *kpis(spark, store).values())]
+    # Made-up corrected upload; the job dies before it publishes what validation wrote.
+    rows = [HEADER, ",".join(BASE[c] for c in COLS)]
+    lines = spark.createDataFrame([("up/same.csv", i + 1, t) for i, t in enumerate(rows)], CSV_LINES_SCHEMA)
+    with monkeypatch.context() as m:
+        m.setattr(loads.Load, "publish", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        with pytest.raises(OSError):
+            run_fare_batches(spark, lines, store, RUN_TS)
+    assert before == [sorted(map(str, t.collect())) for t in (store.read_staging(spark), store.read_quarantine(spark), *kpis(spark, store).values())]
+    run_fare_batches(spark, lines, store, RUN_TS)
+    assert (store.read_staging(spark).count(), store.read_quarantine(spark).count(), store.read_facts(spark).count()) == (1, 0, 1)
+
+
+def test_kpis_after_a_rerun_equal_a_full_rebuild(spark, store):
+    from skyfare.plans.facts import fare_totals
+    from skyfare.plans.kpi_refresh import kpi_tables
+
+    for name in ("a/b1.csv", "a/b2.csv", "a/b1.csv"):
+        run_fare_batches(spark, boundary_lines(spark, name), store, RUN_TS)
+    rebuilt = kpi_tables(fare_totals(store.read_facts(spark)), RUN_TS)
+    for name, table in kpis(spark, store).items():
+        assert sorted(map(str, table.collect())) == sorted(map(str, rebuilt[name].select(*table.columns).collect())), name
 
 
 def test_restart_records_new_run_states(spark, store, sf001):

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from skyfare.plans.kpi_refresh import KPI_TABLES
+from skyfare.plans.facts import store_facts
 from skyfare.plans.setup import init_analytics_tables, init_staging_tables
-from skyfare.plans.store import FareStore
-from skyfare.sources.tables import new_work_dir
+from skyfare.plans.store import ANALYTICS_TABLES, STAGING_TABLES, FareStore
+from skyfare.sources.tables import named_table, new_work_dir
 
 
 def test_init_is_idempotent_and_registers_tables(spark):
     store = FareStore(new_work_dir(spark, "setup"), database="fares_setup_test")
-    assert init_staging_tables(spark, store) == ["flight_prices_raw", "flight_prices_quarantine"]
-    assert init_analytics_tables(spark, store) == ["fact_flight_prices", *KPI_TABLES]
+    assert init_staging_tables(spark, store) == [t.name for t in STAGING_TABLES]
+    assert init_analytics_tables(spark, store) == [t.name for t in ANALYTICS_TABLES]
     assert init_staging_tables(spark, store) == init_analytics_tables(spark, store) == []
-    assert store.read_staging(spark).count() == 0
-    assert spark.table("fares_setup_test.fact_flight_prices").count() == 0
-    assert spark.table("fares_setup_test.kpi_top_routes").count() == 0
-    cols = spark.table("fares_setup_test.flight_prices_raw").columns
-    assert cols[0] == "id" and cols[-1] == "batch_id"
+    for table in (*STAGING_TABLES, *ANALYTICS_TABLES):
+        found = spark.table(f"fares_setup_test.{table.name}")
+        assert found.count() == 0 and found.dtypes == [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
+
+
+def test_a_new_catalog_finds_stored_loads(spark, sf001):
+    root = new_work_dir(spark, "setup")
+    rows = named_table(spark, sf001, "fact_fares")
+    store_facts(rows, FareStore(root, database="fares_first_test"), rows)
+    assert FareStore(root, database="fares_second_test").read_facts(spark).exceptAll(rows).count() == 0
+    assert spark.table("fares_second_test.facts").count() == rows.count()
 
 
 def test_session_helper_applies_the_settings(spark):

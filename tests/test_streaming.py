@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from skyfare.operators.enrich import to_facts
 from skyfare.operators.kpis import airline_fare_state, avg_fare_by_airline
 from skyfare.operators.quality import verdict
-from skyfare.plans.store import FareStore
+from skyfare.plans.store import STAGING, FareStore
 from skyfare.schemas import STAGING_SCHEMA
-from skyfare.sources.tables import named_table, new_work_dir, write_batches
+from skyfare.sources.tables import named_table, new_work_dir
 from skyfare.streaming.common import drain
 from skyfare.streaming.fact_stream import start_fact_stream, streamed_facts
+from skyfare.streaming.jobs import stage
 from skyfare.streaming.kpi_stream import (
     airline_kpis, hourly_quality, start_airline_kpi_stream, start_hourly_quality_stream,
 )
@@ -21,8 +22,7 @@ COLS = [c for c in STAGING_SCHEMA.fieldNames()]
 
 
 def _land(store, staged, batches):
-    part = staged.filter(F.col("batch_id").isin(batches))
-    write_batches(part, store.staging, replace_batches=batches)
+    stage(store, staged.filter(F.col("batch_id").isin(batches)))
 
 
 def test_fact_stream_survives_restart(spark, sf001):
@@ -32,15 +32,15 @@ def test_fact_stream_survives_restart(spark, sf001):
     facts_root, q_root = f"{store.root}/facts", f"{store.root}/quarantine"
     ckpt = f"{store.root}/_ckpt"
     _land(store, staged, batches[:1])
-    drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
-    first = streamed_facts(spark, facts_root).count()
+    drain(start_fact_stream(spark, store, facts_root, q_root, ckpt, max_files=1))
+    first = streamed_facts(spark, store, facts_root, q_root).count()
     # Restart from the saved progress after the remaining batches land.
     _land(store, staged, batches[1:])
-    drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
+    drain(start_fact_stream(spark, store, facts_root, q_root, ckpt, max_files=1))
     # Validation rewrites staging: the new files hold rows that are loaded already.
-    _land(store, store.read_staging(spark).checkpoint(), batches)
-    drain(start_fact_stream(spark, store.staging, facts_root, q_root, ckpt, max_files=1))
-    got = streamed_facts(spark, facts_root).drop("ingestion_timestamp")
+    _land(store, store.read_staging(spark), batches)
+    drain(start_fact_stream(spark, store, facts_root, q_root, ckpt, max_files=1))
+    got = streamed_facts(spark, store, facts_root, q_root).drop("ingestion_timestamp")
     want = to_facts(verdict(staged).filter("is_valid"), F.current_timestamp()).drop(
         "ingestion_timestamp")
     assert 0 < first < got.count()
@@ -54,8 +54,8 @@ def test_airline_and_hourly_streams_equal_batch_results(spark, sf001):
     store = FareStore(new_work_dir(spark, "stream-test"))
     _land(store, staged, batches)
     sink, hsink = f"{store.root}/airline", f"{store.root}/hourly"
-    drain(start_airline_kpi_stream(spark, store.staging, sink, f"{store.root}/_a", max_files=1))
-    drain(start_hourly_quality_stream(spark, store.staging, hsink, f"{store.root}/_h", max_files=1))
+    drain(start_airline_kpi_stream(spark, store.files(STAGING), sink, f"{store.root}/_a", max_files=1))
+    drain(start_hourly_quality_stream(spark, store.files(STAGING), hsink, f"{store.root}/_h", max_files=1))
     facts = named_table(spark, sf001, "fact_fares")
     got = airline_kpis(spark, sink, airline_fare_state(facts))
     new = to_facts(verdict(staged).filter("is_valid"), F.current_timestamp())
@@ -97,9 +97,9 @@ def test_daily_fares_leave_out_late_loads(spark):
     sink, ckpt = f"{store.root}/daily", f"{store.root}/_daily"
     # Made-up staged fares: a first batch, then one loaded on the 13th with two late days.
     _land(store, _fare_rows(spark, "b1", [10, 10, 20], 1), ["b1"])
-    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt))
+    drain(start_daily_fare_stream(spark, store.files(STAGING), sink, ckpt))
     _land(store, _fare_rows(spark, "b2", [5, 10, 11, 25], 100, loaded=13), ["b2"])
-    drain(start_daily_fare_stream(spark, store.staging, sink, ckpt))
+    drain(start_daily_fare_stream(spark, store.files(STAGING), sink, ckpt))
     got = {r["departure_day"].day: (r["fares"], str(r["avg_total_fare_bdt"]), r["closed"])
            for r in daily_fares(spark, sink).collect()}
     assert got == {10: (2, "110.00", True), 11: (1, "111.00", False), 20: (1, "120.00", False), 25: (1, "125.00", False)}
@@ -110,10 +110,25 @@ def test_daily_fares_do_not_depend_on_the_trigger_size(spark, sf001):
 
     store = FareStore(new_work_dir(spark, "daily-test"))
     staged = named_table(spark, sf001, "fare_staging").select(*COLS)
-    write_batches(staged, store.staging)
+    stage(store, staged)
     found = []
     for files in (1, 16):
         sink = f"{store.root}/daily{files}"
-        drain(start_daily_fare_stream(spark, store.staging, sink, f"{store.root}/_c{files}", max_files=files))
+        drain(start_daily_fare_stream(spark, store.files(STAGING), sink, f"{store.root}/_c{files}", max_files=files))
         found.append(sorted(daily_fares(spark, sink).collect()))
     assert found[0] == found[1] and found[0]
+
+
+def test_fact_stream_follows_a_corrected_upload(spark):
+    store = FareStore(new_work_dir(spark, "stream-test"))
+    sinks = f"{store.root}/facts", f"{store.root}/quarantine"
+    # Made-up fares: the second upload of the batch has one row less and other fares under the same ids.
+    for days in ([10, 11, 12], [20, 21]):
+        stage(store, _fare_rows(spark, "b1", days, 1))
+        drain(start_fact_stream(spark, store, *sinks, f"{store.root}/_c"))
+        got = streamed_facts(spark, store, *sinks).select("flight_price_id", "tax_surcharge_bdt").collect()
+        assert sorted((r[0], int(r[1])) for r in got) == [(i + 1, day) for i, day in enumerate(days)]
+    # In a third upload every row is invalid.
+    stage(store, _fare_rows(spark, "b1", [20], 1).withColumn("airline", F.lit(None).cast("string")))
+    drain(start_fact_stream(spark, store, *sinks, f"{store.root}/_c"))
+    assert streamed_facts(spark, store, *sinks).count() == 0
