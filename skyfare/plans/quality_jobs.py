@@ -110,7 +110,7 @@ def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[FareStore, DataFrame]:
+def validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[FareStore, DataFrame]:
     """Validate the staged rows into a fresh store: quarantine the rejects and
     keep the valid rows as the store's staging, batch by batch."""
     store = FareStore(new_work_dir(spark, label))
@@ -122,7 +122,7 @@ def _validated_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[
 
 def purge_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per batch before and after removing rejected rows from staging."""
-    store, summary = _validated_store(spark, tables_dir, "purge")
+    store, summary = validated_store(spark, tables_dir, "purge")
     kept = store.read_staging(spark).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))
     return summary.select("batch_id", F.col("total_rows").alias("rows_before")).join(
         kept, "batch_id", "left"
@@ -131,7 +131,7 @@ def purge_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_validate_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate all staged batches; the quarantined rows as written."""
-    store, _ = _validated_store(spark, tables_dir, "validate")
+    store, _ = validated_store(spark, tables_dir, "validate")
     return store.read_quarantine(spark).select(
         "id", "batch_id", "validation_message", "quarantine_reason_summary",
         "quarantine_timestamp", "quarantine_notes",

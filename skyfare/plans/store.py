@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.schemas import (
     FACT_SCHEMA, FARE_TOTALS_SCHEMA, ID_RANGE_SCHEMA, KPI_AIRLINE_SCHEMA, KPI_BOOKING_SCHEMA, KPI_ROUTE_SCHEMA,
-    KPI_SEASON_SCHEMA, LOAD_RUNS_SCHEMA, QUARANTINE_SCHEMA, SUMMARY_SCHEMA, VALIDATED_SCHEMA,
+    KPI_SEASON_SCHEMA, LOAD_RUNS_SCHEMA, QUARANTINE_SCHEMA, REVIEW_SCHEMA, SUMMARY_SCHEMA, VALIDATED_SCHEMA,
 )
 from skyfare.sources.loads import PUBLISHED, Load, LoadTable, create_load_tables
 
@@ -17,6 +17,7 @@ STAGING = LoadTable("staging", VALIDATED_SCHEMA)
 QUARANTINE = LoadTable("quarantine", QUARANTINE_SCHEMA)
 SUMMARY = LoadTable("validation_summary", SUMMARY_SCHEMA)
 ID_RANGES = LoadTable("id_ranges", ID_RANGE_SCHEMA)
+REVIEWS = LoadTable("quarantine_reviews", REVIEW_SCHEMA)
 FACTS = LoadTable("facts", FACT_SCHEMA, partitions=("departure_year",), sort=("source_iata", "destination_iata", "departure_date"))
 # Exact fare sums and counts of each batch, from which every KPI is rolled up.
 FARE_TOTALS = LoadTable("fare_totals", FARE_TOTALS_SCHEMA)
@@ -27,7 +28,7 @@ KPI_TABLES = [
     LoadTable("kpi_booking_count_by_airline", KPI_BOOKING_SCHEMA, by_batch=False),
     LoadTable("kpi_top_routes", KPI_ROUTE_SCHEMA, by_batch=False),
 ]
-STAGING_TABLES = [STAGING, QUARANTINE, SUMMARY, ID_RANGES]
+STAGING_TABLES = [STAGING, QUARANTINE, SUMMARY, ID_RANGES, REVIEWS]
 ANALYTICS_TABLES = [FACTS, FARE_TOTALS, *KPI_TABLES, RUN_LOG]
 
 

@@ -184,6 +184,25 @@ FARE_TOTALS_SCHEMA = _fields([
     ("record_count", T.LongType()),
 ])
 
+# Judgements of quarantined records after their correction.
+REVIEW_SCHEMA = _fields([
+    ("batch_id", T.StringType()),
+    ("id", T.LongType()),
+    ("released", T.BooleanType()),
+    ("validation_message", T.StringType()),
+    ("reviewed_at", T.TimestampType()),
+    ("review", T.LongType()),
+])
+# Rejected rows as other deployments hand them over: one for each run that rejected a record.
+QUARANTINE_RUNS_SCHEMA = _fields(
+    [(f.name, f.dataType) for f in STAGING_SCHEMA.fields] + [("quarantine_timestamp", T.TimestampType())]
+)
+ARRIVALS_SCHEMA = _fields([
+    ("arrival_id", T.LongType()),
+    ("file_name", T.StringType()),
+    ("arrived_at", T.TimestampType()),
+])
+
 CSV_LINES_SCHEMA = _fields([
     ("file_name", T.StringType()),
     ("line_number", T.LongType()),
@@ -198,4 +217,6 @@ DECLARED: dict[str, T.StructType] = {
     "load_runs": LOAD_RUNS_SCHEMA,
     "kpi_airline_state": KPI_AIRLINE_SCHEMA,
     "kpi_route_state": KPI_ROUTE_SCHEMA,
+    "fare_quarantine": QUARANTINE_RUNS_SCHEMA,
+    "upload_arrivals": ARRIVALS_SCHEMA,
 }

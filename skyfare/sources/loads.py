@@ -112,16 +112,16 @@ class Load:
         """What this load has written to a table."""
         return self._spark.table(f"{self._database}.{table.name}_loads").filter(F.col("load_id") == self.load_id)
 
-    def publish(self, batches: DataFrame | None = None) -> None:
+    def publish(self, batches: DataFrame | None = None, only: dict[LoadTable, DataFrame] | None = None) -> None:
         """Let readers see this load.
 
         ``batches`` (``batch_id``) names all batches that it replaces, also those
-        that now have no rows.
+        that now have no rows.  ``only`` does so for single tables.
         """
-        by_batch = [t.name for t in self._written if t.by_batch]
         entries = self._spark.createDataFrame(
             [(t.name, None, self.load_id) for t in self._written if not t.by_batch], "table_name string, batch_id string, load_id bigint")
-        if by_batch:
-            names = F.explode(F.array(*map(F.lit, by_batch))).alias("table_name")
-            entries = entries.union(batches.select("batch_id").distinct().select(names, "batch_id", F.lit(self.load_id)))
+        for table in self._written:
+            if table.by_batch:
+                own = (only or {}).get(table, batches).select("batch_id").distinct()
+                entries = entries.union(own.select(F.lit(table.name), "batch_id", F.lit(self.load_id)))
         entries.coalesce(1).write.insertInto(f"{self._database}.{PUBLISHED}")  # one file: all or nothing

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.operators.kpis import airline_fare_state
+from skyfare.plans.facts import store_facts
 from skyfare.plans.report_sql import CENTS_MEAN, NEW_FACTS_CTE, with_verdict
 from skyfare.plans.store import STAGING, FareStore
 from skyfare.sources.tables import named_table, new_work_dir
@@ -21,7 +22,7 @@ from skyfare.streaming.kpi_stream import (
     airline_kpis, daily_fares, hourly_quality, start_airline_kpi_stream,
     start_daily_fare_stream, start_hourly_quality_stream,
 )
-
+from skyfare.streaming.upload_stream import start_upload_stream, upload_progress
 
 
 def files_per_trigger(spark: SparkSession) -> int:
@@ -51,6 +52,18 @@ def streaming_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streamed_facts(spark, store, facts, rejects)
 
 
+def streaming_upload_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load uploads at their first arrival; the facts and their mean fare after each."""
+    store = FareStore(new_work_dir(spark, "upload-stream"))
+    facts = named_table(spark, tables_dir, "fact_fares")
+    store_facts(facts, store, facts)
+    arrivals, sink = f"{store.root}/arrivals", f"{store.root}/stream_uploads"
+    named_table(spark, tables_dir, "upload_arrivals").write.parquet(arrivals)
+    drain(start_upload_stream(spark, arrivals, named_table(spark, tables_dir, "fare_csv_lines"), store, sink,
+                              f"{store.root}/_checkpoints/uploads", files_per_trigger(spark)))
+    return upload_progress(spark, store, sink)
+
+
 def streaming_airline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airline fare KPIs kept current while staged batches stream in."""
     store = land_staging(spark, tables_dir, "kpi-stream")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "fare_csv_lines", "fare_staging", "fact_fares", "load_runs", "kpi_airline_state",
-    "kpi_route_state", "orders",
+    "kpi_route_state", "fare_quarantine", "upload_arrivals", "orders",
 ]
 
 
