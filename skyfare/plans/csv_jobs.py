@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from skyfare.functions.text import base_name
 from skyfare.operators.ingest import staging_defaults
 from skyfare.plans.defaults import DEFAULT_BATCH_ID, DEFAULT_RUN_TS
-from skyfare.plans.ingest import allocate_ids, file_batches, ingest_lines, typed_records
+from skyfare.plans.ingest import allocate_ids, ingest_lines, typed_records, uploaded_files
 from skyfare.plans.store import FareStore
 from skyfare.schemas import FARE_COLUMNS
-from skyfare.sources.csv_lines import CsvHeaderError, fare_text_records, file_record_counts, header_fields
+from skyfare.sources.csv_lines import (
+    CsvHeaderError, fare_text_records, file_record_counts, header_fields, line_layout, record_texts,
+)
 from skyfare.sources.tables import named_table, new_work_dir, require_input
 
 
@@ -85,9 +87,12 @@ def _id_floor(spark: SparkSession, tables_dir: str) -> int:
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New ids for every record, after the highest stored id."""
-    recs = file_batches(typed_records(_lines(spark, tables_dir)))
-    ided, _ = allocate_ids(recs, _id_floor(spark, tables_dir))
-    return ided.select("file_name", "source_row_number", "id")
+    lines = _lines(spark, tables_dir)
+    layout = line_layout(lines)
+    starts = allocate_ids(uploaded_files(lines, layout), _id_floor(spark, tables_dir)).select("file_path", "id_start")
+    return record_texts(lines, layout=layout, per_file=starts).select(
+        base_name("file_path").alias("file_name"), "source_row_number",
+        (F.col("id_start") + F.col("source_row_number")).cast("long").alias("id"))
 
 
 def column_defaults(

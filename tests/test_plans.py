@@ -3,6 +3,8 @@ reach the scan, and top routes plan as a single top-k."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from skyfare.plans import csv_jobs, fact_jobs, kpi_jobs, quality_jobs
@@ -33,3 +35,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(quality_jobs.rule_time_order(spark, sf001))
     assert "departure_date_time" in plan and "PushedFilters" in plan
     assert "booking_source" not in plan
+
+
+@pytest.mark.parametrize("report", [csv_jobs.csv_scan, csv_jobs.coerce_types, csv_jobs.surrogate_key], ids=lambda f: f.__name__)
+def test_record_text_is_not_exchanged_by_file(spark, sf001, report):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = plan.splitlines()
+    by_file = [lines[i + 1] for i, x in enumerate(lines) if re.search(r"Exchange hashpartitioning\(file_path#\d+, \d+\)", x)]
+    assert by_file and not any("text#" in x for x in by_file)  # lines move once, by file and block
