@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.udf import UserDefinedFunction
 
 from skyfare.llm.common import SPACE_CHARS, limit_arrow_batches
 
@@ -147,6 +148,11 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
     Whole texts are judged, whatever their length.  Empty texts have no words
     and so fail the shortest-length rule.
     """
+    return _judge_of(rules)(text)
+
+
+def _judge_of(rules: QualityRules) -> UserDefinedFunction:
+    """The function behind :func:`quality_of`."""
     kind = pa.struct([
         (f.name, {"bigint": pa.int64(), "boolean": pa.bool_()}.get(f.dataType.simpleString(), pa.string()))
         for f in QUALITY_SCHEMA
@@ -161,7 +167,7 @@ def quality_of(text: Column, rules: QualityRules = QualityRules()) -> Column:
                 [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return judged(text)
+    return judged
 
 
 def clean_documents(docs: DataFrame, text: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -172,5 +178,6 @@ def clean_documents(docs: DataFrame, text: str = "text", rules: QualityRules = Q
     """
     limit_arrow_batches(docs.sparkSession)
     verdict = "_quality" + "_" * max(map(len, docs.columns))  # longer than any column, so it clashes with none
-    judged = docs.withColumn(verdict, quality_of(F.col(text), rules)).filter(F.col(f"{verdict}.kept"))
+    judge_once = _judge_of(rules).asNondeterministic()  # else the filter would judge every text a second time
+    judged = docs.withColumn(verdict, judge_once(F.col(text))).filter(F.col(f"{verdict}.kept"))
     return judged.withColumn(text, F.col(f"{verdict}.clean_text")).drop(verdict)
