@@ -169,6 +169,26 @@ def route_monthly_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def route_competitor_fares(facts: DataFrame) -> DataFrame:
+    """Each airline's mean fare on a route and class next to that of its competitors there.
+
+    Facts are reduced to one row per airline, route and class; a market's sums
+    come from a second, small aggregate, and the competitors' are the rest.
+    """
+    market = ["source_iata", "destination_iata", "class"]
+    own = facts.groupBy(*market, "airline").agg(
+        F.sum("total_fare_bdt").cast("decimal(22,2)").alias("fares"), F.count(F.lit(1)).alias("booking_count"))
+    every = Window.partitionBy(*market)
+    rest = own.withColumns({
+        "all_fares": F.sum("fares").over(every), "all_bookings": F.sum("booking_count").over(every),
+    }).withColumn("others", F.col("all_bookings") - F.col("booking_count"))
+    return rest.select(
+        *market, "airline", "booking_count", mean_2dp(F.col("fares"), F.col("booking_count")).alias("avg_total_fare_bdt"),
+        F.when(F.col("others") > 0, mean_2dp(F.col("all_fares") - F.col("fares"), F.nullif("others", F.lit(0)))).alias("competitor_avg_fare_bdt"),
+        (100.0 * F.col("booking_count") / F.col("all_bookings")).alias("booking_share_pct"),
+    )
+
+
 # Mergeable per-airline state: sums and counts merge, rounded means do not.
 def airline_fare_state(facts: DataFrame) -> DataFrame:
     """airline, fare_sum decimal(22,2), record_count."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.operators import audit, kpis
+from skyfare.operators.forecast import forecast_bookings
 from skyfare.operators.replay import replay_top_route_upserts
 from skyfare.operators.upsert import keyed_upsert as upsert
 from skyfare.operators.enrich import to_facts
@@ -87,6 +88,21 @@ def approx_distinct_departures(spark: SparkSession, tables_dir: str) -> DataFram
     return kpis.approx_distinct_flights(_facts(spark, tables_dir))
 
 
+def route_competitor_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fares and booking shares of the airlines on each route and class."""
+    return kpis.route_competitor_fares(_facts(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected bookings of every route in the months after the last load.
+
+    Flights that depart later are only partly booked by then, so they don't count.
+    """
+    facts = _facts(spark, tables_dir)
+    loaded = facts.agg(F.max("ingestion_timestamp").alias("at")).select(F.year("at") * 12 + F.month("at") - 1).first()[0]
+    return forecast_bookings(facts, loaded)
+
+
 def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh airline KPIs merged into the stored airline KPI table."""
     old = named_table(spark, tables_dir, "kpi_airline_state")
@@ -314,3 +330,16 @@ SELECT *, CAST(avg_total_fare_bdt - lag(avg_total_fare_bdt) OVER (
     PARTITION BY source_iata, destination_iata ORDER BY departure_year, departure_month)
   AS DECIMAL(13,2)) AS change_bdt
 FROM m"""
+COMPETITOR_FARES_SQL = f"""
+WITH own AS (
+  SELECT source_iata, destination_iata, class, airline, SUM(CAST(total_fare_bdt * 100 AS BIGINT)) AS sc, COUNT(*) AS n
+  FROM fact_fares GROUP BY ALL),
+rest AS (
+  SELECT a.source_iata, a.destination_iata, a.class, a.airline, SUM(b.sc) AS sc, SUM(b.n) AS n
+  FROM own a LEFT JOIN own b ON a.source_iata = b.source_iata AND a.destination_iata = b.destination_iata
+    AND a.class = b.class AND a.airline <> b.airline GROUP BY ALL)
+SELECT source_iata, destination_iata, class, airline, own.n AS booking_count,
+  {CENTS_MEAN_OF_SUMS.replace("sc", "own.sc").replace("* n)", "* own.n)").replace("+ n)", "+ own.n)")} AS avg_total_fare_bdt,
+  {CENTS_MEAN_OF_SUMS.replace("sc", "rest.sc").replace("* n)", "* rest.n)").replace("+ n)", "+ rest.n)")} AS competitor_avg_fare_bdt,
+  100.0 * own.n / (own.n + COALESCE(rest.n, 0)) AS booking_share_pct
+FROM own JOIN rest USING (source_iata, destination_iata, class, airline)"""
