@@ -5,11 +5,12 @@ the top k, so the stored table keeps growing.  This replays that behaviour
 batch by batch over the facts to show which routes linger and since when.
 
 Scale design: facts are first reduced to one row per (batch, route) with
-map-side partial aggregation.  Each route then gets one row per step from
-its first appearance on (steps are batches, a few per million facts), its
-running count and sum come from a window per route, and the top k per step
-from a window per step (one row per route).  Nothing is collected but the
-number of batches.
+map-side partial aggregation.  A route's running count only changes at its own
+batches, so each such row stands for all steps up to the route's next one.
+The k routes that lead in the end give a lower bound of the k-th place at every
+step.  It never falls, so a row below it at its first step is below it at all
+of them and is dropped.  Only the rest, hardly more than k routes, is laid out step by
+step.  Nothing is collected but the number of batches.
 """
 
 from __future__ import annotations
@@ -32,6 +33,24 @@ def batch_steps(facts: DataFrame) -> DataFrame:
     return b.select("batch_id", F.row_number().over(w).cast("int").alias("step"))
 
 
+def _each_step(spans: DataFrame) -> DataFrame:
+    """Spans laid out as one row for every step they last."""
+    return spans.withColumn("step", F.explode(F.sequence(F.col("step"), F.col("until") - 1))).drop("until")
+
+
+def contenders(spans: DataFrame, n_steps: int, k: int) -> DataFrame:
+    """Spans (route, step, until, booking_count) that may reach the top ``k`` at some step."""
+    leaders = spans.filter(F.col("until") == n_steps + 1).orderBy(F.desc("booking_count"), "source_iata", "destination_iata").limit(k).select(
+        F.col("source_iata").alias("s"), F.col("destination_iata").alias("d"))
+    of_leaders = spans.join(
+        leaders, F.col("source_iata").eqNullSafe(F.col("s")) & F.col("destination_iata").eqNullSafe(F.col("d")), "left_semi")
+    # Before all k of them have bookings, any route can be among the first k.
+    bound = _each_step(of_leaders).groupBy(F.col("step").alias("at")).agg(
+        F.when(F.count(F.lit(1)) == k, F.min("booking_count")).otherwise(0).alias("least"))
+    return spans.join(bound, F.col("step") == F.col("at"), "left").filter(
+        F.col("booking_count") >= F.coalesce("least", F.lit(0))).drop("at", "least")
+
+
 def replay_top_route_upserts(
     facts: DataFrame, start: DataFrame, k: int = DEFAULT_TOP_ROUTES
 ) -> DataFrame:
@@ -50,18 +69,14 @@ def replay_top_route_upserts(
     per = per.join(steps, per["batch_id"].eqNullSafe(steps["batch_id"])).select(
         "step", *keys, "s", "n"
     )
-    first = per.groupBy(*keys).agg(F.min("step").alias("first_step"))
-    grid = first.select(
-        *keys, F.explode(F.sequence(F.col("first_step"), F.lit(n_steps))).alias("step")
-    )
-    running = Window.partitionBy(*keys).orderBy("step").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = grid.join(per, keys + ["step"], "left").select(
-        *keys, "step",
-        F.sum(F.coalesce("n", F.lit(0))).over(running).alias("booking_count"),
-        F.sum(F.coalesce("s", F.lit(0))).over(running).cast("decimal(22,2)").alias("fare_sum"),
+    own = Window.partitionBy(*keys).orderBy("step")
+    running = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = per.select(
+        *keys, "step", F.lead("step", 1, n_steps + 1).over(own).alias("until"),
+        F.sum("n").over(running).alias("booking_count"),
+        F.sum("s").over(running).cast("decimal(22,2)").alias("fare_sum"),
     )
+    cum = _each_step(contenders(spans, n_steps, k))
     by_step = Window.partitionBy("step").orderBy(
         F.desc("booking_count"), F.asc("source_iata"), F.asc("destination_iata")
     )
