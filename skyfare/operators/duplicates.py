@@ -7,35 +7,43 @@ executor before it is shuffled; no group is ever gathered as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.schemas import FARE_COLUMNS
 
 
-def record_copies(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per set of identical records (NULL equals NULL, exact text).
+def record_marks(columns: list[str] = FARE_COLUMNS) -> list[Column]:
+    """Two hashes that are equal for equal records (NULL equals NULL, exact text).
+
+    Together they have 128 bits, so different records share them about never,
+    and a shuffle moves 16 bytes of a record instead of all its columns.
+    Hashes skip NULLs, so which columns are NULL is hashed too.
+    """
+    missing = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *columns, *missing).alias(f"mark_{seed}") for seed in (0, 1)]
+
+
+def record_copies(staged: DataFrame, columns: list[str] = FARE_COLUMNS) -> DataFrame:
+    """One row per set of identical records.
 
     first_id (smallest id), copies (rows) and batches (distinct batch ids).
     """
-    cols = columns or FARE_COLUMNS
-    return staged.groupBy(*cols).agg(
+    return staged.select("id", "batch_id", *record_marks(columns)).groupBy("mark_0", "mark_1").agg(
         F.min("id").alias("first_id"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("batch_id").alias("batches"),
-    )
+    ).select("first_id", "copies", "batches")
 
 
 def duplicate_record_groups(staged: DataFrame) -> DataFrame:
     """Sets of two or more identical records: first_id, copies, batches."""
-    return record_copies(staged).filter(F.col("copies") >= 2).select(
-        "first_id", "copies", "batches"
-    )
+    return record_copies(staged).filter(F.col("copies") >= 2)
 
 
 def dedup_records(staged: DataFrame) -> DataFrame:
     """Keep the smallest id of each set of identical records: id, copies."""
-    return staged.groupBy(*FARE_COLUMNS).agg(
+    return staged.select("id", *record_marks()).groupBy("mark_0", "mark_1").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")
     ).select("id", "copies")
 
