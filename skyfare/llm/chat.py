@@ -56,18 +56,30 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.groupBy("turns", "a", "b").agg(F.min("conv_id").alias("conv_id")).join(begun, ["turns", "a", "b"], "left_anti").select("conv_id")
 
 
+def escaped(said: Column) -> Column:
+    """``said`` with one backslash more inside every ``<|`` and ``|>``, so that it holds no marker.
+
+    Taking one away from every ``<\\|`` and ``|\\>`` gives the text back.
+    """
+    return F.regexp_replace(F.regexp_replace(said, r"(<\\*)(?=\|)", r"$1\\"), r"(\|\\*)(?=>)", r"$1\\")
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
     """Maximal conversations as text: ``conv_id``, ``part``, ``n_turns``, ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  A part holds up to 1,024 turn numbers, so nearly every
     conversation has one part, 0.  A missing role reads ``unknown``, a missing
-    text is empty.  An empty table gives an empty one.
+    text is empty.  Markers that stand in a text or role are escaped, so what
+    was said cannot open or close a turn.  Each different row without a
+    ``conv_id`` is a conversation of its own.  An empty table gives an empty one.
     """
+    alone = F.when(F.col("conv_id").isNull(), F.struct("turn", "role", "text"))
+    turns = turns.select(F.struct("conv_id", F.xxhash64(alone).alias("alone")).alias("conv_id"), "turn", "role", "text")
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept")
     said = turns.join(kept, F.col("conv_id").eqNullSafe(F.col("kept")), "left_semi")
     in_order = F.array_sort(F.collect_set(F.struct(_turn().alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
                                                    F.coalesce("text", F.lit("")).alias("text"))))
     grouped = said.groupBy("conv_id", F.greatest(F.lit(0), _block(_turn())).alias("part")).agg(in_order.alias("said"))
-    line = F.transform("said", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("<|end|>\n")))
-    return grouped.select("conv_id", "part", F.size("said").alias("n_turns"), F.array_join(line, "").alias("text"))
+    line = F.transform("said", lambda t: F.concat(F.lit("<|"), escaped(t["role"]), F.lit("|>\n"), escaped(t["text"]), F.lit("<|end|>\n")))
+    return grouped.select("conv_id.conv_id", "part", F.size("said").alias("n_turns"), F.array_join(line, "").alias("text"))

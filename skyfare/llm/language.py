@@ -21,7 +21,6 @@ UNKNOWN = "und"
 GRAM_BITS = 15  # trigrams share 2**15 counters
 STRETCH = 32  # trigrams that are taken to be in one language
 ROUNDS = 12
-MOST_LANGUAGES = 4  # in one text
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -87,7 +86,10 @@ def _mixtures(chances: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> t
 
 
 def infer(texts: list[str], model: LanguageModel) -> list[list[tuple[str, float]]]:
-    """Languages of each text with their shares, largest first; none without letters."""
+    """Languages of each text with their shares, largest first; none without letters.
+
+    A text gets further languages until its penalised likelihood stops rising.
+    """
     found: list[list[tuple[str, float]]] = [[] for _ in texts]
     grams = [trigrams(text) for text in texts]
     known = [i for i, g in enumerate(grams) if len(g)]
@@ -106,12 +108,14 @@ def infer(texts: list[str], model: LanguageModel) -> list[list[tuple[str, float]
     starts = np.cumsum(sizes) - sizes
     shares, _ = _mixtures(chances, starts, np.ones((len(known), len(model.languages))))
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    best, score = shares, np.full(len(known), -np.inf)
-    for n in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
+    best, score, rising = shares, np.full(len(known), -np.inf), np.full(len(known), True)
+    for n in range(1, len(model.languages) + 1):
         own, likelihood = _mixtures(chances, starts, (rank < n).astype(float))
         penalised = likelihood - (n - 1) * (np.log(sizes) / 2 + 1)
-        better = penalised > score
-        best, score = np.where(better[:, None], own, best), np.maximum(score, penalised)
+        rising &= penalised > score
+        if not rising.any():
+            break
+        best, score = np.where(rising[:, None], own, best), np.where(rising, penalised, score)
     for i, row in zip(known, best, strict=True):
         order = np.argsort(-row, kind="stable")
         found[i] = [(model.languages[j], float(row[j])) for j in order if row[j] > 1e-3]

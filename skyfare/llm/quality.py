@@ -45,8 +45,8 @@ BOILERPLATE_PHRASES = (
 )
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE_PHRASES)))
 
-# Two or more separators between items make a menu or breadcrumb line.
-_NAVIGATION = re.compile(r"(?:\s[|»›>•·]\s.*){2}")
+# Two or more separators between few words make a menu or breadcrumb line.
+_SEPARATOR = re.compile(r"\s[|»›>•·](?=\s)")
 _MARK_RUN = re.compile(r"[!?#*%&$~=_+-]{2}")
 
 
@@ -60,6 +60,8 @@ class QualityRules:
     max_symbol_percent: int = 10
     max_mark_run_percent: int = 30
     max_open_words: int = 3
+    max_separator_percent: int = 5
+    max_boilerplate_percent: int = 5
     min_kept_percent: int = 50
 
 
@@ -77,7 +79,11 @@ QUALITY_SCHEMA = T.StructType([
 
 
 def line_fault(line: str, rules: QualityRules) -> str | None:
-    """The rule that a line with at least one word breaks, or None."""
+    """The rule that a line with at least one word breaks, or None.
+
+    Separators and boilerplate phrases are weighed against the line's words:
+    a long paragraph may mention the terms of use.
+    """
     words = line.split()
     solid = sum(map(len, words))
     symbols = sum(map(line.count, SYMBOLS))
@@ -87,9 +93,11 @@ def line_fault(line: str, rules: QualityRules) -> str | None:
         return "punctuation"
     if len(words) <= rules.max_open_words and line.rstrip()[-1:] not in LINE_ENDINGS:
         return "punctuation"
-    if _NAVIGATION.search(line):
+    separators = len(_SEPARATOR.findall(line))
+    if separators > 1 and 100 * separators > rules.max_separator_percent * len(words):
         return "navigation"
-    if _BOILERPLATE.search(line.lower()):
+    phrases = _BOILERPLATE.findall(line.lower())
+    if 100 * sum(len(x.split()) for x in phrases) > rules.max_boilerplate_percent * len(words):
         return "boilerplate"
     return None
 

@@ -1,12 +1,14 @@
 """Scanning texts for secrets: known formats and tokens that look random.
 
 Besides assignments, access keys and long hexadecimal strings, every long run
-of encoding characters with a digit is tested for randomness within its
-inferred encoding: chi-squared uniformity over the alphabet, runs about the
-alphabet's middle, and serial correlation.  A token whose tests reject
-randomness is ordinary text; which rejections count is decided for each length
-band by false-discovery control over the whole corpus, because short tokens
-give weak tests.  The others are reported.
+of encoding characters with a digit is tested within its inferred encoding.  Runs
+of capitals, small letters and digits tell whether it changes between them more
+often than names, paths and numbers do.  A secret is a discovery of that test:
+for each length band, false-discovery control over the whole corpus bounds the
+share of ordinary tokens among those reported, so short tokens, which give weak
+tests, need more evidence.  A discovery must also look random: chi-squared
+uniformity over the alphabet, runs about the alphabet's middle, and serial
+correlation must not speak against it.
 """
 
 from __future__ import annotations
@@ -39,7 +41,11 @@ ENCODINGS = (
 )
 BASE64 = UPPER + LOWER + DIGITS + "+/"
 
+# Places where a token changes between capitals, small letters and digits.
+CHANGE_PATTERN = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
+
 FALSE_DISCOVERY_RATE = 0.05
+LEAST_RANDOMNESS = 0.001  # the share of random tokens that the tests may miss
 LENGTH_BAND = 8  # characters per band of lengths; all from 128 on share the last
 
 
@@ -104,6 +110,26 @@ def randomness(token: Column) -> Column:
     return F.element_at(F.transform(F.array(sums), combined), 1)
 
 
+def _change_rate(alphabet: str) -> float:
+    """How often neighbours in a random string of the alphabet are of different kinds."""
+    shares = [sum(c in kind for c in alphabet) / len(alphabet) for kind in (UPPER, LOWER, DIGITS)]
+    return sum(shares) ** 2 - sum(s * s for s in shares)
+
+
+def ordinariness(token: Column) -> Column:
+    """Chance that an ordinary token changes between kinds of characters as often as this one.
+
+    Ordinary ones are taken to change half as often as random strings of their
+    encoding; they consist of words and numbers.
+    """
+    body = F.regexp_replace(token, "=+$", "")
+    rate = F.lit(_change_rate(BASE64) / 2)
+    for allowed, letters in reversed(ENCODINGS):
+        rate = F.when(body.rlike(f"^{allowed}$"), _change_rate(letters) / 2).otherwise(rate)
+    pairs = F.length(body) - 1.0
+    return _upper_tail((F.regexp_count(body, F.lit(CHANGE_PATTERN)) - 0.5 - pairs * rate) / F.sqrt(pairs * rate * (1 - rate)))
+
+
 def _band(token: Column) -> Column:
     return F.least(F.length(token), F.lit(128)) / F.lit(LENGTH_BAND)
 
@@ -112,8 +138,8 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0))
 
 
-def rejection_limits(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict[int, float]:
-    """For each length band, the chance up to which a token counts as not random.
+def discovery_limits(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict[int, float]:
+    """For each length band, the :func:`ordinariness` up to which a token is no ordinary one.
 
     The Benjamini-Hochberg step-up rule over all tokens of the documents, on
     counts of chances in steps of a hundredth of a power of ten: one short row
@@ -121,7 +147,7 @@ def rejection_limits(docs: DataFrame, text: str = "text", rate: float = FALSE_DI
     """
     tests = docs.select(F.explode(_tokens(F.col(text))).alias("token")).select(
         F.floor(_band(F.col("token"))).cast("int").alias("band"),
-        F.ceil(F.log10(F.greatest(randomness(F.col("token")), F.lit(1e-30))) * 100).cast("int").alias("step"))
+        F.ceil(F.log10(F.greatest(ordinariness(F.col("token")), F.lit(1e-30))) * 100).cast("int").alias("step"))
     counts = tests.groupBy("band", "step").agg(F.count("*").alias("n"))
     chance = F.pow(F.lit(10.0), F.col("step") / 100)
     by_step = Window.partitionBy("band").orderBy("step")
@@ -138,7 +164,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     span is left out.  A null or empty text has none.  A column named ``into``
     is replaced; other columns, nulls and repeated rows stay as they are.
     """
-    limits = rejection_limits(docs, text)
+    limits = discovery_limits(docs, text)
     source = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*(
         _spans(source, pattern, kind, order, group, least)
@@ -148,13 +174,14 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     def is_random(span: Column) -> Column:
         bound = reduce(lambda rest, item: F.when(F.floor(_band(span["value"])) == item[0], F.lit(item[1])).otherwise(rest),
                        limits.items(), F.lit(0.0))
-        return randomness(span["value"]) > bound
+        return (ordinariness(span["value"]) <= bound) & (randomness(span["value"]) > LEAST_RANDOMNESS)
 
-    found = docs.withColumns({"_known": known, "_tokens": tokens})
-    news = F.filter("_tokens", lambda t: ~F.exists("_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])) & is_random(t))
-    spans = F.transform(F.array_sort(F.concat("_known", news)), lambda s: F.struct(
+    formats, others = (name + "_" * max(map(len, docs.columns)) for name in ("_formats", "_tokens"))  # clash with no column
+    found = docs.withColumns({formats: known, others: tokens})
+    news = F.filter(others, lambda t: ~F.exists(formats, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])) & is_random(t))
+    spans = F.transform(F.array_sort(F.concat(formats, news)), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.withColumn(into, spans).drop("_known", "_tokens")
+    return found.withColumn(into, spans).drop(formats, others)
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
