@@ -22,6 +22,7 @@ from skyfare.streaming.kpi_stream import (
     airline_kpis, daily_fares, hourly_quality, start_airline_kpi_stream,
     start_daily_fare_stream, start_hourly_quality_stream,
 )
+from skyfare.streaming.low_fares import low_fares, start_low_fare_stream
 from skyfare.streaming.upload_stream import start_upload_stream, upload_progress
 
 
@@ -99,6 +100,14 @@ def watermarked_daily_fares_stream(spark: SparkSession, tables_dir: str) -> Data
     return daily_fares(spark, sink).orderBy(F.col("departure_day"))
 
 
+def streaming_low_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly loaded fares that undercut all earlier ones of their route and class."""
+    store = land_staging(spark, tables_dir, "low-fares")
+    sink = f"{store.root}/stream_low_fares"
+    drain(start_low_fare_stream(spark, store.files(STAGING), sink, f"{store.root}/_checkpoints/low_fares", files_per_trigger(spark)))
+    return low_fares(spark, sink, named_table(spark, tables_dir, "fact_fares"))
+
+
 # SQL statements of the drained stream results (DuckDB dialect, tables as views).
 HOURLY_QUALITY_SQL = with_verdict("""
 SELECT date_trunc('hour', ingestion_timestamp) AS window_start, COUNT(*) AS rows,
@@ -109,3 +118,15 @@ SELECT airline, {CENTS_MEAN} AS avg_total_fare_bdt, COUNT(*) AS record_count
 FROM (SELECT airline, total_fare_bdt AS t FROM fact_fares
       UNION ALL SELECT airline, total_fare_bdt FROM new_facts)
 GROUP BY airline""", NEW_FACTS_CTE)
+LOW_FARES_SQL = with_verdict("""
+SELECT flight_price_id, source_iata, destination_iata, class, total_fare_bdt, previous_low_bdt
+FROM (SELECT *, MIN(total_fare_bdt) OVER (
+        PARTITION BY source_iata, destination_iata, class ORDER BY loaded NULLS FIRST, flight_price_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low_bdt
+      FROM (SELECT id AS flight_price_id, source AS source_iata, destination AS destination_iata, class,
+              CAST(base_fare_bdt + tax_surcharge_bdt AS DECIMAL(12,2)) AS total_fare_bdt, ingestion_timestamp AS loaded
+            FROM verdict WHERE is_valid
+            UNION ALL
+            SELECT NULL, source_iata, destination_iata, class, MIN(total_fare_bdt), NULL
+            FROM fact_fares GROUP BY ALL))
+WHERE flight_price_id IS NOT NULL AND total_fare_bdt < previous_low_bdt""")
