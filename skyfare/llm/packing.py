@@ -34,7 +34,8 @@ _PIECES_ARROW = pa.schema([
 TOKEN_BYTES = 4  # little-endian unsigned 32-bit ids
 MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # an apostrophe can belong to the letters around it
 WAITING_PIECES = 1024  # pieces held back per task, so that the lengths on offer stay varied
-CACHED_WORDS = 600_000  # in each of two generations
+CACHED_WORDS = 200_000  # in each of two generations; idle workers hold them through later stages
+WORDS_AT_ONCE = 4096  # encoding takes far more memory per word than its ids do
 
 
 class WordTokenizer:
@@ -95,8 +96,8 @@ class WordTokenizer:
             found = list(map(self._older.get, words))
             self._ids.update((word, ids) for word, ids in zip(words, found, strict=True) if ids is not None)
             words = [word for word, ids in zip(words, found, strict=True) if ids is None]
-        if words:
-            self._learn(words)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            self._learn(words[at:at + WORDS_AT_ONCE])
 
     def _learn(self, new: list[str]) -> None:
         """Encode words; letters and the marks behind them are encoded apart, as the tokenizer splits them."""

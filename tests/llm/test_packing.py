@@ -39,3 +39,24 @@ def test_words_equal_encoding_whole_texts(monkeypatch, cached):
     for _ in range(2):
         found = [np.frombuffer(ids, "<u4").tolist() for x in texts for ids in own.encode(pa.array([x], pa.string()))]
         assert found == [own._tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
+def test_many_new_words_are_encoded_in_small_groups():
+    import pyarrow as pa
+
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.most = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.most = max(self.most, sum(len(x.split()) for x in texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        own = WordTokenizer(f.read())
+    recorder = own._tokenizer = Recorder(own._tokenizer)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c + mark for a in letters for b in letters for c in letters for mark in ("", "7"))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(pa.array([text]))]
+    assert found == [recorder.tokenizer.encode(text, add_special_tokens=False).ids]
+    assert 0 < recorder.most <= 4096
