@@ -8,6 +8,9 @@ over bitsets picks the multiset of waiting lengths that fills the rest best.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.llm.common import limit_arrow_batches
+from skyfare.llm.common import SPACE_CHARS, limit_arrow_batches
 
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, "
@@ -32,17 +35,55 @@ _PIECES_ARROW = pa.schema([
 ])
 
 TOKEN_BYTES = 4  # little-endian unsigned 32-bit ids
-MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # an apostrophe can belong to the letters around it
+
+# Kinds of bytes in UTF-8 texts; OTHER has control characters and all beyond ASCII.
+SPACE, LETTER, DIGIT, MARK, APOSTROPHE, OTHER, CONTROL = range(7)
+AFTER_LETTER = 2  # a word begins here if the character before is a letter
+NO_WORD = 3  # white space
+
+
+def _kind(byte: int) -> int:
+    char = chr(byte)
+    if byte >= 128 or not (char.isprintable() or char in SPACE_CHARS):
+        return OTHER
+    if char in SPACE_CHARS:
+        return SPACE
+    return LETTER if char.isalpha() else DIGIT if char.isdigit() else APOSTROPHE if char == "'" else MARK
+
+
+def _break(before: int, after: int) -> int:
+    """Whether a word begins between two kinds of bytes."""
+    if after == SPACE:
+        return NO_WORD
+    if before == after:
+        return int(before == DIGIT)
+    if SPACE in (before, after) or CONTROL in (before, after):
+        return 1
+    if OTHER in (before, after):
+        return AFTER_LETTER if after in (MARK, APOSTROPHE, DIGIT) else 0
+    return int((before, after) not in ((MARK, APOSTROPHE), (APOSTROPHE, MARK), (APOSTROPHE, LETTER)))
+
+
+KINDS = bytes(map(_kind, range(256)))
+SPACES = SPACE_CHARS.encode()
+BREAKS = bytes(_break(*divmod(pair, 8)) for pair in range(256))
+ENDS_LETTER = np.zeros(1 << 16, np.uint8)  # by the last two bytes; longer characters are left joined to what follows
+for _char in map(chr, range(0x80, 0x800)):
+    if unicodedata.normalize("NFC", _char).lower().isalpha():
+        ENDS_LETTER[int.from_bytes(_char.encode())] = 1
+
 WAITING_PIECES = 1024  # pieces held back per task, so that the lengths on offer stay varied
-CACHED_WORDS = 200_000  # in each of two generations; idle workers hold them through later stages
+CACHED_WORDS = 300_000  # in each of two generations; idle workers hold them through later stages
 WORDS_AT_ONCE = 4096  # encoding takes far more memory per word than its ids do
 
 
 class WordTokenizer:
     """Token ids of whole texts, each distinct word being encoded once.
 
-    For tokenizers that never join text across a space or line feed and mark
-    word ends (``</w>``); :meth:`encode` then equals encoding whole texts.
+    For tokenizers that ignore case and white space, mark word ends (``</w>``)
+    and never join letters, digits or marks to one another, but for an
+    apostrophe and the letters behind it; control tokens hold marks and no white
+    space.  :meth:`encode` then equals encoding whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,44 +94,54 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        control = [re.escape(t.content.encode()) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._control = re.compile(b"|".join(sorted(control, key=len, reverse=True))) if control else None
+        self._ids: dict[bytes, bytes] = {}  # words as UTF-8, which takes less memory than text
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text; a null text counts as empty.
-
-        Texts are lower-cased to have fewer distinct words, but for those that
-        would turn into a control token by it.
-        """
-        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        lower = pc.ascii_lower(texts)
-        for token in self._special:
-            lower = pc.if_else(pc.match_substring(texts, token, ignore_case=True), texts, lower)
-        texts = lower
-        split = pc.split_pattern(texts, " ")
-        words = pc.dictionary_encode(split.flatten())
+        """The ids of each text; a null text counts as empty."""
+        words, bounds = self._split(pc.fill_null(texts, "").cast(pa.string()))
+        words = words.dictionary_encode()
         if len(self._ids) > CACHED_WORDS:  # common words come back from the older ones, rare ones are forgotten
             self._ids, self._older = {}, self._ids
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        pieces = list(map(self._ids.get, distinct))
-        missing = [i for i, ids in enumerate(pieces) if ids is None]
+        found = list(map(self._ids.get, distinct))
+        missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
             self._recall([distinct[i] for i in missing])
             for i in missing:
-                pieces[i] = self._ids[distinct[i]]
-        store = np.frombuffer(b"".join(pieces), "<u4")
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // TOKEN_BYTES
-        order = words.indices.to_numpy()
-        lengths = sizes[order]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        # Each word's ids are copied from its place in the store.
-        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
-        ids = store[np.repeat(shift, lengths) + np.arange(ends[-1])].tobytes()
-        bounds = (ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))] * TOKEN_BYTES).tolist()
-        return (ids[a:b] for a, b in pairwise(bounds))
-
-    def _recall(self, words: list[str]) -> None:
+                found[i] = self._ids[distinct[i]]
+        _, ends, ids = pa.array(found, pa.large_binary()).take(words.indices).buffers()
+        ids = memoryview(ids or b"")
+        return (bytes(ids[a:b]) for a, b in pairwise(np.frombuffer(ends, np.int64)[bounds].tolist()))
+
+    def _split(self, texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """All words in lower case as UTF-8, and where each text's words begin and end among them."""
+        _, ends, raw = texts.buffers()
+        ends = np.frombuffer(ends, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        raw = bytes(memoryview(raw or b"")[ends[0]:ends[-1]])
+        ends = ends - ends[0]
+        kinds, lower = np.frombuffer(bytearray(raw.translate(KINDS)), np.uint8), bytearray(raw.lower())
+        for begin, end in pairwise(ends.tolist()) if self._control else ():
+            for token in self._control.finditer(raw, begin, end):
+                at = slice(*token.span())
+                kinds[at], lower[at] = CONTROL, token[0]
+        lower = lower.translate(None, SPACES)
+        before = np.roll(kinds, 1)
+        before[:1] = SPACE
+        begins = np.frombuffer(bytearray((before * 8 + kinds).tobytes().translate(BREAKS)), np.uint8)
+        unsure = np.flatnonzero(begins == AFTER_LETTER)
+        codes = np.frombuffer(raw, np.uint8)
+        begins[unsure] = ENDS_LETTER[codes[unsure - 2] * np.int64(256) + codes[unsure - 1]]
+        first = ends[ends < len(raw)]
+        begins[first[kinds[first] != SPACE]] = 1
+        bounds = np.searchsorted(np.flatnonzero(begins == 1), ends)
+        begins = np.frombuffer(begins.tobytes().translate(None, bytes([NO_WORD])), bool)
+        offsets = np.append(np.flatnonzero(begins), len(lower)).astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(lower)]), bounds
+
+    def _recall(self, words: list[bytes]) -> None:
         """Take words over from the older ones, and learn the others."""
         if self._older:
             found = list(map(self._older.get, words))
@@ -99,35 +150,24 @@ class WordTokenizer:
         for at in range(0, len(words), WORDS_AT_ONCE):
             self._learn(words[at:at + WORDS_AT_ONCE])
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode words; letters and the marks behind them are encoded apart, as the tokenizer splits them."""
-        known, plain, marked, others = self._ids, set(), [], set()
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode words, those of letters alone as one text."""
+        letters, others = [], []
         for word in new:
-            stem = word.rstrip(MARKS)
-            if not stem.isalpha():
-                others.add(word)
-                continue
-            if stem is not word:
-                marked.append((word, stem, word[len(stem):]))
-            if stem not in known:
-                plain.add(stem)
-        letters = list(plain)
-        found = self._tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids
+            (letters if word.decode().isalpha() else others).append(word)
+        found = self._tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids
         ids = np.array(found, "<u4")
         ends = np.flatnonzero(self._ends_word[ids]) + 1 if found else ids
         if len(ends) == len(letters):
             raw, start = ids.tobytes(), 0
             for word, end in zip(letters, (ends * TOKEN_BYTES).tolist(), strict=True):
-                known[word] = raw[start:end]
+                self._ids[word] = raw[start:end]
                 start = end
         else:  # lower case can split a few letters in two, which shifts the word ends
-            others.update(letters)
-        others.update(marks for _, _, marks in marked if marks not in known)
-        others = list(others)
-        for word, one in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = np.array(one.ids, "<u4").tobytes()
-        for word, stem, marks in marked:
-            known[word] = known[stem] + known[marks]
+            others += letters
+        found = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        for word, one in zip(others, found, strict=True):
+            self._ids[word] = np.array(one.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -136,15 +176,18 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def best_fill(lengths: dict[int, int], room: int) -> dict[int, int]:
+def best_fill(lengths: dict[int, int], room: int, order: list[int] | None = None) -> dict[int, int]:
     """How many pieces of each length fill ``room`` closest without overflow.
 
-    ``lengths`` maps a length to how many pieces have it.  Bit i of a bitset
+    ``lengths`` maps a length to how many pieces have it; ``order`` has its
+    keys in ascending order, for callers that keep them so.  Bit i of a bitset
     is set when some choice sums to i; the bitset before each step is kept, so
     that the choice can be traced back.  Stops at the first exact fill.
     """
+    order = sorted(lengths) if order is None else order
     sums, mask, steps = 1, (1 << (room + 1)) - 1, []
-    for length in sorted((x for x in lengths if x <= room), reverse=True):
+    for at in range(bisect_right(order, room) - 1, -1, -1):
+        length = order[at]
         left, batch = min(lengths[length], room // length), 1
         while left:
             batch = min(batch, left)
@@ -168,6 +211,8 @@ class SequencePacker:
     def __init__(self, capacity: int, first_sequence: int) -> None:
         self._capacity, self._next = capacity, first_sequence
         self._pieces: dict[int, list] = defaultdict(list)
+        self._counts: dict[int, int] = {}
+        self._lengths: list[int] = []  # those of the waiting pieces, in order
         self.waiting = 0
         self.rows: list[tuple] = []
 
@@ -186,14 +231,13 @@ class SequencePacker:
         waiting piece; only the last sequence can lack one.
         """
         while self.waiting > keep:
-            longest = max(self._pieces)
+            longest = self._lengths[-1]
             pieces = [self._take(longest)]
-            counts = {length: len(found) for length, found in self._pieces.items()}
-            for length, n in best_fill(counts, self._capacity - longest).items():
+            for length, n in best_fill(self._counts, self._capacity - longest, self._lengths).items():
                 pieces += [self._take(length) for _ in range(n)]
             gap = self._capacity - sum(len(p[2]) for p in pieces) // TOKEN_BYTES
             if gap and self.waiting:
-                first, rest = self._cut(self._take(max(self._pieces)), gap)
+                first, rest = self._cut(self._take(self._lengths[-1]), gap)
                 pieces.append(first)
                 self._wait(rest)
                 gap = 0
@@ -224,14 +268,20 @@ class SequencePacker:
         return (doc_id, start, ids[:at * TOKEN_BYTES], tokens), (doc_id, start + at, ids[at * TOKEN_BYTES:], tokens)
 
     def _wait(self, piece: tuple) -> None:
-        self._pieces[len(piece[2]) // TOKEN_BYTES].append(piece)
+        length = len(piece[2]) // TOKEN_BYTES
+        found = self._pieces[length]
+        if not found:
+            insort(self._lengths, length)
+        found.append(piece)
+        self._counts[length] = len(found)
         self.waiting += 1
 
     def _take(self, length: int) -> tuple:
         found = self._pieces[length]
         piece = found.pop()
+        self._counts[length] = len(found)
         if not found:
-            del self._pieces[length]
+            del self._pieces[length], self._counts[length], self._lengths[bisect_left(self._lengths, length)]
         self.waiting -= 1
         return piece
 
